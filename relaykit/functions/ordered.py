@@ -58,13 +58,6 @@ def _window_agg(kind: str, col: Column, order: Column | None) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
-def _bucket_agg(kind: str, col: Column, order: Column) -> Column:
-    if kind == "last":
-        present = col.isNotNull()
-        return F.max_by(F.when(present, col), F.when(present, order))
-    return _window_agg(kind, col, None)
-
-
 def _combine(kind: str, earlier: Column, within: Column) -> Column:
     if kind == "sum":
         return F.coalesce(earlier, F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -84,7 +77,11 @@ def running(
 ) -> DataFrame:
     """Adds one column per entry of ``specs``: the running aggregate over the
     rows of the same ``keys`` in ``order`` (``order`` must be unique within a
-    key). ``bucket`` must be non-decreasing along ``order``."""
+    key). ``bucket`` must be non-decreasing along ``order``.
+
+    The input is shuffled once, by (keys, bucket), for the in-bucket window;
+    the bucket totals are read off that window's output (the inclusive value
+    at each bucket's last row), so both branches share one exchange."""
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     order_struct = F.struct(*order_cols)
@@ -92,25 +89,21 @@ def running(
         {f"_rk_v_{name}": spec.value for name, spec in specs.items()}
     )
 
-    def frame(w, inclusive: bool):
-        return w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
-    within = base.withColumns(
-        {
-            f"_rk_w_{name}": _window_agg(spec.kind, F.col(f"_rk_v_{name}"), order_struct).over(
-                frame(in_bucket, spec.inclusive)
-            )
-            for name, spec in specs.items()
-        }
-    )
-
-    totals = base.groupBy(*keys, _BUCKET).agg(
-        *[
-            _bucket_agg(spec.kind, F.col(f"_rk_v_{name}"), order_struct).alias(f"_rk_t_{name}")
-            for name, spec in specs.items()
-        ]
+    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    columns = {}
+    for name, spec in specs.items():
+        value = F.col(f"_rk_v_{name}")
+        columns[f"_rk_i_{name}"] = _window_agg(spec.kind, value, None).over(upto_row)
+        if not spec.inclusive:
+            columns[f"_rk_w_{name}"] = _window_agg(spec.kind, value, None).over(before_row)
+    within = base.withColumns(columns)
+
+    last_row = F.max_by(
+        F.struct(*[F.col(f"_rk_i_{name}").alias(name) for name in specs]), order_struct
     )
+    totals = within.groupBy(*keys, _BUCKET).agg(last_row.alias("_rk_t"))
     earlier_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -118,9 +111,7 @@ def running(
         *keys,
         _BUCKET,
         *[
-            _window_agg(spec.kind, F.col(f"_rk_t_{name}"), None)
-            .over(earlier_w)
-            .alias(f"_rk_e_{name}")
+            _window_agg(spec.kind, F.col("_rk_t")[name], None).over(earlier_w).alias(f"_rk_e_{name}")
             for name, spec in specs.items()
         ],
     )
@@ -128,12 +119,16 @@ def running(
     joined = within.join(earlier, on=[*keys, _BUCKET], how="inner")
     out = joined.withColumns(
         {
-            name: _combine(spec.kind, F.col(f"_rk_e_{name}"), F.col(f"_rk_w_{name}"))
+            name: _combine(
+                spec.kind,
+                F.col(f"_rk_e_{name}"),
+                F.col(f"_rk_{'i' if spec.inclusive else 'w'}_{name}"),
+            )
             for name, spec in specs.items()
         }
     )
     helper = [_BUCKET] + [
-        f"_rk_{p}_{name}" for name in specs for p in ("v", "w", "e")
+        f"_rk_{p}_{name}" for name in specs for p in ("v", "i", "w", "e")
     ]
     return out.drop(*helper)
 

@@ -75,6 +75,9 @@ def grouped_steps(steps: DataFrame, idle_seconds: float | None = IDLE_SECONDS) -
             {"_run": Running("sum", F.col("_break"))},
         )
 
+    # The scans feed three consumers below; a checkpoint in the session's
+    # checkpoint folder computes them once and cuts the lineage.
+    ranked = ranked.checkpoint(eager=True)
     run_key = ["process_id", "_run"]
     run_stats = ranked.groupBy(*run_key).agg(
         F.min("_rank").alias("_run_first"), F.count(F.lit(1)).alias("_run_size")
