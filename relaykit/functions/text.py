@@ -28,10 +28,10 @@ def split_fields(text: Column, delimiter: str) -> Column:
     fields, as the producer's splitter does. Null text gives null."""
     quoted = _quoted(delimiter)
     stripped = F.regexp_replace(text, "(?:" + quoted + ")+\\z", "")
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when((stripped == "") & (text != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+    # ``stripped`` leads the first condition, so Spark evaluates it once per
+    # row and shares it with the split; null text falls through to null.
+    return F.when((stripped == "") & (text != ""), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, quoted, -1)
     )
 
 

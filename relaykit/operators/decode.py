@@ -30,52 +30,67 @@ def _when_ok(ok: Column, value: Column) -> Column:
     return F.when(ok, value)
 
 
+def _staged(log: DataFrame, *stages: dict[str, Column]) -> DataFrame:
+    """Adds columns in successive projections. Expressions used in several
+    conditional branches are computed once in an earlier stage, instead of
+    once per branch."""
+    for stage in stages:
+        log = log.withColumns(stage)
+    return log
+
+
 def decode_messages(log: DataFrame, payload: str = "payload") -> DataFrame:
     """``ts_ms#sender#receiver#body`` into typed columns.
 
     The body ends at the next ``#``; the time must be a signed 64-bit
     decimal integer (no spaces, decimals or overflow)."""
     text = F.col(payload)
-    fields = split_fields(text, "#")
-    ts = parse_long(F.get(fields, 0))
+    fields = F.col("_fields")
     error = (
         F.when(text.isNull(), F.lit("null payload"))
         .when(F.size(fields) < _MESSAGE_MIN_FIELDS, F.lit("fewer than 4 fields"))
-        .when(ts.isNull(), F.lit("time is not a 64-bit integer"))
+        .when(F.col("_ts").isNull(), F.lit("time is not a 64-bit integer"))
     )
-    ok = error.isNull()
-    return log.withColumns(
+    ok = F.col("error").isNull()
+    decoded = _staged(
+        log,
+        {"_fields": split_fields(text, "#")},
+        {"_ts": parse_long(F.get(fields, 0))},
+        {"error": error},
         {
             "ok": ok,
-            "ts_ms": _when_ok(ok, ts),
+            "ts_ms": _when_ok(ok, F.col("_ts")),
             "sender": _when_ok(ok, F.get(fields, 1)),
             "receiver": _when_ok(ok, F.get(fields, 2)),
             "body": _when_ok(ok, F.get(fields, 3)),
-            "error": error,
-        }
+        },
     )
+    return decoded.select(*log.columns, "ok", "ts_ms", "sender", "receiver", "body", "error")
 
 
 def decode_users(log: DataFrame, payload: str = "payload") -> DataFrame:
     """``first#last`` user changes. A null payload is a delete (a
     tombstone) and decodes; a payload needs two ``#`` fields."""
     text = F.col(payload)
-    fields = split_fields(text, "#")
+    fields = F.col("_fields")
     is_delete = text.isNull()
-    error = F.when(
-        ~is_delete & (F.size(fields) < _USER_MIN_FIELDS), F.lit("fewer than 2 fields")
-    )
-    ok = error.isNull()
-    named = ok & ~is_delete
-    return log.withColumns(
+    named = F.col("ok") & ~F.col("is_delete")
+    decoded = _staged(
+        log,
+        {"_fields": split_fields(text, "#")},
         {
-            "ok": ok,
             "is_delete": is_delete,
+            "error": F.when(
+                ~is_delete & (F.size(fields) < _USER_MIN_FIELDS), F.lit("fewer than 2 fields")
+            ),
+        },
+        {"ok": F.col("error").isNull()},
+        {
             "first_name": _when_ok(named, F.get(fields, 0)),
             "last_name": _when_ok(named, F.get(fields, 1)),
-            "error": error,
-        }
+        },
     )
+    return decoded.select(*log.columns, "ok", "is_delete", "first_name", "last_name", "error")
 
 
 def trade_day(source_file: Column) -> Column:
@@ -88,26 +103,30 @@ def decode_trades(log: DataFrame, payload: str = "payload") -> DataFrame:
     checked, the number must be a signed 32-bit decimal integer, and nothing
     is trimmed or unquoted, so header lines fail."""
     text = F.col(payload)
-    fields = split_fields(text, ",")
-    number = parse_int(F.get(fields, 4))
+    fields = F.col("_fields")
     error = (
         F.when(text.isNull(), F.lit("null payload"))
         .when(F.size(fields) < _TRADE_MIN_FIELDS, F.lit("fewer than 5 fields"))
-        .when(number.isNull(), F.lit("number is not a 32-bit integer"))
+        .when(F.col("_number").isNull(), F.lit("number is not a 32-bit integer"))
     )
-    ok = error.isNull()
-    return log.withColumns(
+    ok = F.col("error").isNull()
+    decoded = _staged(
+        log,
+        {"_fields": split_fields(text, ",")},
+        {"_number": parse_int(F.get(fields, 4))},
+        {"error": error},
         {
             "ok": ok,
             "trade_time": _when_ok(ok, F.get(fields, 0)),
             "buyer": _when_ok(ok, F.get(fields, 1)),
             "seller": _when_ok(ok, F.get(fields, 2)),
             "stock": _when_ok(ok, F.get(fields, 3)),
-            "number": _when_ok(ok, number),
+            "number": _when_ok(ok, F.col("_number")),
             "trade_day": trade_day(F.col("source_file")),
-            "error": error,
-        }
+        },
     )
+    cols = ["ok", "trade_time", "buyer", "seller", "stock", "number", "trade_day", "error"]
+    return decoded.select(*log.columns, *cols)
 
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -127,39 +146,34 @@ def decode_steps(log: DataFrame, payload: str = "payload") -> DataFrame:
     kept as text; ``order`` may be an integer or a string holding one, and
     must fit 32 bits. A missing or null field gives null and still decodes."""
     text = F.regexp_replace(F.regexp_replace(F.col(payload), r"\s+\z", ""), r",\z", "")
-    doc = F.try_parse_json(text)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-
-    pid_kind = _field_kind(doc, "$.processId")
+    doc = F.col("_doc")
+    pid_kind, ord_kind = F.col("_pid_kind"), F.col("_ord_kind")
     pid_missing = pid_kind.isNull() | (pid_kind == "VOID")
     pid_ok = pid_missing | (pid_kind == "STRING") | pid_kind.rlike(_INTEGRAL)
-    process_id = F.when(~pid_missing, F.variant_get(doc, "$.processId", "string"))
-
-    ord_kind = _field_kind(doc, "$.order")
     ord_missing = ord_kind.isNull() | (ord_kind == "VOID")
-    ord_text = F.variant_get(doc, "$.order", "string")
-    ord_value = (
-        F.when(ord_kind.isin(*_INT_KINDS), F.try_variant_get(doc, "$.order", "int"))
-        .when(ord_kind == "STRING", parse_int(ord_text))
+    ord_value = F.when(ord_kind.isin(*_INT_KINDS), F.try_variant_get(doc, "$.order", "int")).when(
+        ord_kind == "STRING", parse_int(F.variant_get(doc, "$.order", "string"))
     )
-    ord_ok = ord_missing | ord_value.isNotNull()
-
     error = (
         F.when(F.col(payload).isNull(), F.lit("null payload"))
         .when(doc.isNull(), F.lit("not JSON"))
-        .when(~is_object, F.lit("not a JSON object"))
+        .when(~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not a JSON object"))
         .when(~pid_ok, F.lit("processId is not a string or integer"))
-        .when(~ord_ok, F.lit("order is not a 32-bit integer"))
+        .when(~(ord_missing | F.col("_ord").isNotNull()), F.lit("order is not a 32-bit integer"))
     )
-    ok = error.isNull()
-    return log.withColumns(
+    ok = F.col("error").isNull()
+    decoded = _staged(
+        log,
+        {"_doc": F.try_parse_json(text)},
+        {"_pid_kind": _field_kind(doc, "$.processId"), "_ord_kind": _field_kind(doc, "$.order")},
         {
-            "ok": ok,
-            "process_id": _when_ok(ok, process_id),
-            "ord": _when_ok(ok, ord_value),
-            "error": error,
-        }
+            "_ord": ord_value,
+            "_pid": F.when(~pid_missing, F.variant_get(doc, "$.processId", "string")),
+        },
+        {"error": error},
+        {"ok": ok, "process_id": _when_ok(ok, F.col("_pid")), "ord": _when_ok(ok, F.col("_ord"))},
     )
+    return decoded.select(*log.columns, "ok", "process_id", "ord", "error")
 
 
 def message_line(ts_ms: Column, sender: Column, receiver: Column, body: Column) -> Column:
