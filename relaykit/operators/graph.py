@@ -45,6 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     with the graph's diameter, which is small for social graphs. The
     per-neighbour minimum is map-side combined, so a node with a huge degree
     is not one task."""
+    edges = edges.select("a", "b").checkpoint(eager=True)
     labels = nodes.select("user", F.col("user").alias("label")).distinct()
     labels = labels.checkpoint(eager=True)
     previous = None

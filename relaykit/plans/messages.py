@@ -109,7 +109,8 @@ def approx_body_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _message_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    messages = _messages(spark, data_dir).select("sender", "receiver")
+    # Nodes and edges both come from the decoded pairs; decode them once.
+    messages = _messages(spark, data_dir).select("sender", "receiver").checkpoint(eager=True)
     nodes = (
         messages.select(F.explode(F.array("sender", "receiver")).alias("user"))
         .where(F.col("user") != "")

@@ -71,7 +71,8 @@ def approx_daily_active_traders(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def counterparty_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = _trades(spark, data_dir).select("buyer", "seller")
+    # Nodes and edges both come from the decoded pairs; decode them once.
+    trades = _trades(spark, data_dir).select("buyer", "seller").checkpoint(eager=True)
     nodes = (
         trades.select(F.explode(F.array("buyer", "seller")).alias("user"))
         .where(F.col("user") != "")
