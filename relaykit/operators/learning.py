@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def majority_labels(reports: DataFrame) -> DataFrame:
@@ -64,14 +64,17 @@ def spam_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0
+        featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=0.0
     )
     return Pipeline(stages=[hashed, idf, assemble, model])
 
 
 def train_spam_model(messages: DataFrame, reports: DataFrame) -> PipelineModel:
+    """Fits the pipeline on the labeled messages. The training set is the
+    reported messages only, and every optimiser pass reads it, so it is
+    checkpointed once instead of being rebuilt from the logs per pass."""
     labeled = message_features(messages).join(majority_labels(reports), ["log_partition", "log_offset"])
-    return spam_pipeline().fit(labeled)
+    return spam_pipeline().fit(labeled.checkpoint(eager=True))
 
 
 def score_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
