@@ -1,4 +1,4 @@
-"""A spam classifier learned from reviewer reports.
+"""A spam classifier learned from the message reports.
 
 Labels: a reported message's majority verdict (``spam`` = 1); ties and
 unreported messages are unlabeled. Features come from the message alone --

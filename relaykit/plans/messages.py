@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from relaykit.operators import decode as dec
 from relaykit.operators import graph, learning, messages as msg, sketches, windows
 from relaykit.operators.greetings import lookup_inboxes
+from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table, replay_log
 
@@ -33,8 +34,11 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_messages_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages back to ``#``-delimited wire lines."""
-    return dec.export_delimited(_messages(spark, data_dir))
+    """Decoded messages back to ``#``-delimited wire lines, written as UTF-8
+    text to the job's output folder."""
+    lines = outputs.replace(spark, "export_messages_delimited", dec.export_delimited(_messages(spark, data_dir)))
+    outputs.write_text(spark, "export_messages_delimited", lines, "line")
+    return lines
 
 
 def receiver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +64,10 @@ def export_inbox_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversized_inbox_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbox updates over the sink's 1 MiB record limit."""
-    return msg.oversized_updates(_messages(spark, data_dir))
+    """Inbox updates over the sink's 1 MiB record limit, written to their
+    quarantine table."""
+    refused = msg.oversized_updates(_messages(spark, data_dir))
+    return outputs.replace(spark, "oversized_inbox_quarantine", refused, "quarantine")
 
 
 def sender_receiver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +145,8 @@ def receiver_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains on reviewer reports, then scores every decoded message."""
+    """Trains on the message reports, then scores every decoded message."""
     messages = _messages(spark, data_dir)
     reports = read_table(spark, data_dir, "message_reports")
     model = learning.train_spam_model(messages, reports)
-    return learning.score_messages(model, messages)
+    return outputs.replace(spark, "spam_score", learning.score_messages(model, messages), "scores")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relaykit.operators import decode as dec
 from relaykit.operators import greetings, users
 from relaykit.operators.messages import decoded_messages
+from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
 
@@ -28,12 +29,15 @@ def latest_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted changelog, replacing the previous compaction."""
     use_utc(spark)
-    return users.compact_changelog(read_table(spark, data_dir, "user_changelog"))
+    compacted = users.compact_changelog(read_table(spark, data_dir, "user_changelog"))
+    return outputs.replace(spark, "compact_changelog", compacted)
 
 
 def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.user_versions(_changes(spark, data_dir))
+    """The version history table, replacing the previous run."""
+    return outputs.replace(spark, "user_versions", users.user_versions(_changes(spark, data_dir)))
 
 
 def lookalike_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def greetings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     table replicated to every task when its size allows."""
     table = greetings.replicated(users.latest_user_table(_changes(spark, data_dir)))
     messages = decoded_messages(read_table(spark, data_dir, "message_log"), "record_key")
-    return greetings.greet_current(messages, table)
+    return outputs.append(spark, "greeting_broadcast_job", greetings.greet_current(messages, table))
 
 
 def greetings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,7 @@ def test_components_match_union_find(spark, small_dir):
 
 
 def test_components_on_made_up_chain(spark):
+    # A made-up graph: a chain of four, a single node and a pair.
     nodes = spark.createDataFrame([(x,) for x in "abcdefg"], "user string")
     edges = graph.undirected_edges(
         spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("f", "g")], "src string, dst string")
@@ -137,6 +138,7 @@ def test_spam_scores_rank_labeled_messages(spark, data_root):
 
 
 def test_text_lines_round_trip(spark, tmp_path):
+    # Made-up note files for the test.
     folder = tmp_path / "notes"
     folder.mkdir()
     lines = ["first line", "", "  ", "key:value:extra", "last"]

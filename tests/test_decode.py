@@ -11,6 +11,9 @@ from relaykit.operators.decode import (
 )
 from relaykit.plans.text import words
 
+# All payloads, names and times below are made up for the tests, including the
+# deliberately broken payloads.
+
 
 def _one(spark, payloads, schema="payload string"):
     return spark.createDataFrame([(p,) for p in payloads], schema)

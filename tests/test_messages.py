@@ -7,6 +7,9 @@ from relaykit.operators import greetings
 from relaykit.operators import messages as msg
 from relaykit.operators.users import applied_changes, latest_user_table
 
+# All payloads, names and times below are made up for the tests, including the
+# deliberately broken payloads.
+
 F2 = ["1001#ann#bob#one", "1002#ann#bob#two", "1003#shop#ann#offer", "1004#shop#bob#two"]
 
 

@@ -8,6 +8,9 @@ from relaykit.operators import trades as tr
 from relaykit.operators import windows
 from relaykit.operators.messages import decoded_messages
 
+# All payloads, names and times below are made up for the tests, including the
+# deliberately broken payloads.
+
 DAY = 86_400_000
 DEC_13 = int(dt.datetime(2007, 12, 13, 10, 15, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
