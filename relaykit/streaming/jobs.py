@@ -32,6 +32,7 @@ from relaykit.streaming.sinks import (
     append_files,
     log_stream,
     run_available,
+    run_until_idle,
     use_rocksdb_state,
 )
 
@@ -372,7 +373,7 @@ def reorder_steps_stream(
     )
     out, ckpt = _paths(root, "sorted")
     if wall_clock:
-        run_available(append_files(sorted_steps, out, ckpt), timeout_s=20.0, stop_at_timeout=True)
+        run_until_idle(append_files(sorted_steps, out, ckpt), timeout_s=300.0)
     else:
         run_available(append_files(sorted_steps, out, ckpt))
 
