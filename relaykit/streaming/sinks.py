@@ -42,10 +42,27 @@ def log_stream(
     return reader.parquet(folder)
 
 
+_SHUFFLE = "spark.sql.shuffle.partitions"
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Starts an available-now run. A new query's state store gets one
+    partition per core of the cluster (the session's default parallelism);
+    the count is fixed in the checkpoint when the query first starts, and a
+    restart keeps it. The session's own setting is restored at once."""
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_SHUFFLE)
+    spark.conf.set(_SHUFFLE, str(spark.sparkContext.defaultParallelism))
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_SHUFFLE, previous)
+
+
 def run_available(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
     """Processes everything available now, then stops. A run that does not
     finish in time is stopped and reported."""
-    query = writer.trigger(availableNow=True).start()
+    query = _start(writer)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
@@ -60,7 +77,7 @@ def run_until_idle(writer: DataStreamWriter, timeout_s: float = 600.0, poll_s: f
     """For queries with processing-time timers, which keep an available-now
     query running after its input is used up: stops the query at its first
     empty batch after the input, or once ``timeout_s`` has passed."""
-    query = writer.trigger(availableNow=True).start()
+    query = _start(writer)
     waited = 0.0
     while query.isActive and waited < timeout_s:
         progress = query.recentProgress
