@@ -192,3 +192,15 @@ def export_delimited(messages: DataFrame) -> DataFrame:
         ),
     )
 
+
+
+def user_line(first_name: Column, last_name: Column) -> Column:
+    """The ``#``-delimited wire text of a user, unescaped."""
+    return F.concat(first_name, F.lit("#"), last_name)
+
+
+def export_users_delimited(users: DataFrame) -> DataFrame:
+    """A user table back to keyed wire records: ``user_key`` and ``first#last``."""
+    return users.select(
+        "user_key", user_line(F.col("first_name"), F.col("last_name")).alias("line")
+    )

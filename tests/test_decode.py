@@ -8,6 +8,7 @@ from relaykit.operators.decode import (
     decode_trades,
     decode_users,
     export_delimited,
+    export_users_delimited,
 )
 from relaykit.plans.text import words
 
@@ -114,3 +115,14 @@ def test_export_then_decode_is_identity(spark, messages):
     lines = export_delimited(df)
     back = decode_messages(lines.withColumnRenamed("line", "payload")).orderBy("log_offset").collect()
     assert [(r.ts_ms, r.sender, r.receiver, r.body) for r in back] == [tuple(m) for m in messages]
+
+
+def test_user_export_round_trip(spark):
+    users = spark.createDataFrame(
+        [("ann", "Ann", "Reed"), ("bob", "Bob", "Stone"), ("cy", "Cy", "O'Neil")],
+        "user_key string, first_name string, last_name string",
+    )
+    back = decode_users(export_users_delimited(users).withColumnRenamed("line", "payload")).collect()
+    assert sorted((r.user_key, r.first_name, r.last_name) for r in back) == sorted(
+        tuple(r) for r in users.collect()
+    )
