@@ -17,7 +17,7 @@ one key. The buckets must be non-decreasing along the order, e.g. arrival
 time truncated to a number of seconds when arrival time leads the order.
 
 Supported aggregates are associative: ``sum``, ``max``, ``min`` and ``last``
-(the last non-null value). ``keys`` must not be null.
+(the last non-null value). A null key is a key like any other.
 """
 
 from __future__ import annotations
@@ -116,7 +116,13 @@ def running(
         ],
     )
 
-    joined = within.join(earlier, on=[*keys, _BUCKET], how="inner")
+    # Null-safe, so rows whose key is null keep their place in the scan.
+    sides = [*keys, _BUCKET]
+    earlier = earlier.select(*[F.col(c).alias(f"_rk_k_{c}") for c in sides], *[
+        F.col(f"_rk_e_{name}") for name in specs
+    ])
+    condition = [within[c].eqNullSafe(earlier[f"_rk_k_{c}"]) for c in sides]
+    joined = within.join(earlier, on=condition, how="inner").drop(*[f"_rk_k_{c}" for c in sides])
     out = joined.withColumns(
         {
             name: _combine(

@@ -98,3 +98,13 @@ def test_changing_table_as_of(spark, message_log):
     misses = {r.log_offset: r.reason for r in greetings.greeting_misses(messages, changes).collect()}
     assert misses == {0: "no_user", 3: "deleted"}
     assert latest_user_table(changes).count() == 0
+
+
+def test_running_scan_keeps_null_keys(spark):
+    from relaykit.functions.ordered import running_count, time_bucket
+
+    rows = spark.createDataFrame(
+        [(None, BASE), (None, BASE + dt.timedelta(seconds=1)), ("k", BASE)], "key string, ts timestamp"
+    )
+    counted = running_count(rows, ["key"], ["ts"], time_bucket(F.col("ts"), 60), "n")
+    assert sorted((r.key or "", r.n) for r in counted.collect()) == [("", 1), ("", 2), ("k", 1)]
