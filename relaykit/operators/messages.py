@@ -20,7 +20,6 @@ from relaykit.operators.decode import decode_messages
 # rows are spread over one task per slice.
 KEY_SLICE_SECONDS = 60
 
-INBOX_ITEM = "struct<sender_time:bigint,inbox_time:bigint,sender:string,message:string>"
 
 
 def decoded_messages(log: DataFrame, *extra: str) -> DataFrame:
