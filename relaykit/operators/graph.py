@@ -9,6 +9,8 @@ small aggregate per round; nothing but a number reaches the driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,44 +38,55 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return both.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Labels every node with the least node name of its component.
+def _nearest_root(links: DataFrame) -> DataFrame:
+    """For every node of ``links (a, b)``, read in both directions, the least node
+    among it and its neighbours: ``(a, root)``."""
+    return links.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("root"))
 
-    ``nodes`` has ``user``; ``edges`` has both directions ``(a, b)``. Each
-    round a node takes the least label among itself and its neighbours
-    (min-label propagation); it stops when no label changes. Rounds grow
-    with the graph's diameter, which is small for social graphs. The
-    per-neighbour minimum is map-side combined, so a node with a huge degree
-    is not one task."""
-    edges = edges.select("a", "b").checkpoint(eager=True)
-    labels = nodes.select("user", F.col("user").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        offers = edges.join(labels, edges["a"] == labels["user"]).select(
-            edges["b"].alias("user"), labels["label"].alias("offer")
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """The least node of its component for every node that has a link to another.
+
+    ``links (a, b)`` holds each link at least once, in any direction; the result is
+    ``(node, label)``. Two steps alternate: first every node hands its larger
+    neighbours to the least node it knows, then its smaller ones. Both keep the
+    components and pull them together into stars, in a number of rounds that grows
+    with the logarithm of the longest chain. It ends when a round changes nothing.
+    Minima are combined before they are shuffled, and each round's links are
+    written to the checkpoint folder."""
+    turned = lambda df: df.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = down.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
+    state = None
+    while True:
+        both = down.unionByName(turned(down))
+        large = (
+            both.join(_nearest_root(both), "a").where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("root").alias("b"))
+            .distinct()
+            .checkpoint(eager=True)
         )
-        best = offers.groupBy("user").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best, "user", "left")
-            .select(
-                "user",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
+        roots = _nearest_root(large)
+        handed = large.join(roots, "a").where(F.col("b") != F.col("root")).select(
+            F.col("b").alias("a"), F.col("root").alias("b")
         )
-        updated = _materialise(updated, round_no)
-        changed = updated.agg(F.max(F.col("_changed").cast("int"))).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "user", F.col("label").alias("component"), "component_size"
+        down = handed.unionByName(roots.withColumnRenamed("root", "b")).distinct().checkpoint(eager=True)
+        found = down.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if found == state:
+            return down.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        state = found
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Labels every node with the least node name of its component.
+
+    ``nodes`` has ``user``; ``edges`` has the links ``(a, b)``."""
+    labels = component_labels(edges)
+    named = nodes.select("user").distinct().join(labels, F.col("user") == labels["node"], "left").select(
+        "user", F.coalesce("label", "user").alias("component")
     )
+    sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return named.join(sizes, "component").select("user", "component", "component_size")
 
 
 def pagerank(
@@ -81,7 +94,6 @@ def pagerank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank with weighted out-links; rank of dangling nodes is spread
     evenly over all nodes, so ranks sum to one.
@@ -112,7 +124,7 @@ def pagerank(
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         flow = (
             shares.join(ranks.select(F.col("user").alias("src"), "rank"), "src")
             .groupBy("dst")
