@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm.common import running_start, stored
-from relaykit.llm.tokens import TextEncoder
+from relaykit.llm.tokens import text_encoder
 
 TIERS = (256, 512, 1024, 2048)
 #: The token that ends every document.
@@ -132,7 +132,7 @@ def pack_documents(
     names = _columns(schema)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         packer = Packer(tiers, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):

@@ -7,6 +7,7 @@ has met, so that most of a text is looked up and not encoded again.
 
 from __future__ import annotations
 
+import functools
 import json
 from array import array
 
@@ -59,3 +60,9 @@ class TextEncoder(dict):
                 kept.clear()
         words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
+
+
+@functools.cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """This worker's encoder, which keeps its words from one task to the next."""
+    return TextEncoder(tokenizer_file)
