@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.llm.common import stored
-from relaykit.llm.quality import Codes
+from relaykit.llm.quality import Codes, token_codes
 from relaykit.operators.graph import component_labels
 
 WORDS = 5
@@ -61,7 +61,7 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
     number of shingles in a text divided by ``WIDTH``, however many texts there are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, counts = Codes(), np.zeros((2, WIDTH), np.int64)
+        codes, counts = token_codes(), np.zeros((2, WIDTH), np.int64)
         for batch in batches:
             for text in batch["text"]:
                 for row, slots in zip(counts, _slots(shingles(text, codes)[0])):
@@ -87,7 +87,7 @@ class Sampler:
         return self.rarity
 
     def __setstate__(self, rarity):
-        self.rarity, self.codes, self.last = rarity, Codes(), (None, None)
+        self.rarity, self.codes, self.last = rarity, token_codes(), (None, None)
         rng, shape = np.random.default_rng(2010), (DRAWS, BANDS * ROWS)
         self.r = rng.gamma(2, 1, shape).astype(np.float32)
         self.log_c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)

@@ -9,6 +9,7 @@ product of a text's n-grams with the weights.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,12 @@ class Codes(dict):
         return code
 
 
+@functools.cache
+def token_codes() -> Codes:
+    """This worker's codes, kept from one task to the next."""
+    return Codes()
+
+
 def features(text: str | None, codes: Codes) -> np.ndarray:
     """The buckets of a text's single tokens and pairs, with repeats.
 
@@ -114,7 +121,7 @@ def with_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = Codes()
+        codes = token_codes()
         for texts in batches:
             found = (features(text, codes) for text in texts)
             margins = [bias + float(weights[at].sum(dtype=np.float64)) / np.sqrt(max(1, len(at))) for at in found]
