@@ -7,8 +7,8 @@ Samples are combined into bands; texts that share a band are candidates, and the
 similarity is then computed in full.
 
 Equal texts are grouped beforehand. Within a band's group the members are compared
-with one leader, not with each other, and only those unlike it go on to a further
-round. So a group of copies costs as many comparisons as it has members.
+with one leader, not with each other, and only what links have not yet joined goes on to
+a further round. So a group of copies costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm.common import stored
@@ -27,6 +27,8 @@ from relaykit.operators.graph import component_labels
 
 WORDS = 5
 BANDS, ROWS = 24, 5
+#: Rounds in which each group has one leader.
+ROUNDS = 3
 #: Rows of the table of random numbers; shingles that share one share its numbers.
 DRAWS = 1 << 14
 #: Counters in each of the two rows of the frequency sketch.
@@ -147,9 +149,11 @@ class Sampler:
 def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between similar texts that share a band.
 
-    ``texts (id, text)``; ``members (band, key, id)``. In each round the first members
-    of every group lead, one in the first round and twice as many in each later one;
-    members unlike all leaders before them stay for the next round."""
+    ``texts (id, text)``; ``members (band, key, id)``. In each round a member of every
+    group leads and is compared with those that no links join to it yet; first the
+    least one, then the least of a part picked at random. In the last round every part
+    that is still separate has a leader. A group that links already hold together needs
+    no further comparison."""
 
     @F.pandas_udf("double")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -157,32 +161,35 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
         for a, b in batches:
             yield pd.Series([own.similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    group, links, compared, leaders = ["band", "key"], None, None, 1
-    while True:
-        if leaders == 1:
-            first = members.groupBy(*group).agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        else:
-            rank = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
-            first = members.withColumn("rank", rank).filter(F.col("rank") <= leaders).select(*group, F.col("id").alias("a"))
-        tried = stored(members.join(first, group).filter("a < id").withColumnRenamed("id", "b"), "near-copy-candidates")
-        pairs = tried.select("a", "b").distinct()
+    group = ["band", "key"]
+    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    compared, parts = None, members.withColumn("part", F.col("id"))
+    for turn in range(ROUNDS + 1):
+        leaders = parts.groupBy(*group, "part").agg(F.min("id").alias("leader")) if turn else parts.withColumn("leader", F.col("id"))
+        if turn < ROUNDS:
+            order = F.xxhash64("part", F.lit(turn)) if turn else F.col("id")
+            leaders = leaders.groupBy(*group).agg(F.min(F.struct(order.alias("order"), "part", "leader")).alias("first"))
+            leaders = leaders.select(*group, "first.part", "first.leader")
+        met = parts.join(leaders.withColumnRenamed("part", "led"), group).filter("part != led")
+        pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-        judged = pairs.join(side("b"), "b").join(side("a"), "a").select(
-            "a", "b", (compare("text_a", "text_b") >= similarity).alias("alike")
+        judged = stored(
+            pairs.join(side("b"), "b").join(side("a"), "a").select(
+                "a", "b", (compare("text_a", "text_b") >= similarity).alias("alike")
+            ),
+            "near-copy-comparisons",
         )
-        judged = stored(judged, "near-copy-comparisons")
         compared = judged if compared is None else compared.unionByName(judged)
         links = compared.filter("alike").select("a", "b")
-        settled = tried.join(compared, ["a", "b"]).groupBy(*group, "b").agg(F.max("alike").alias("alike"))
-        left = settled.filter("not alike").select(*group, F.col("b").alias("id"))
-        if leaders > 1:  # leaders have met everyone in their group
-            left = left.join(first.withColumnRenamed("a", "id"), [*group, "id"], "left_anti")
-        members = stored(left, "near-copy-rest")
-        leaders *= 2
-        if members.groupBy(*group).count().filter("count > 1").isEmpty():
+        if turn == ROUNDS:
             return links
+        labels = component_labels(links)
+        parts = members.join(labels, members["id"] == labels["node"], "left").select(
+            *members.columns, F.coalesce("label", "id").alias("part")
+        )
+        open_groups = parts.groupBy(*group).agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+        parts = stored(parts.join(open_groups.select(*group), group, "left_semi"), "separate-members")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
