@@ -130,13 +130,23 @@ def decode_trades(log: DataFrame, payload: str = "payload") -> DataFrame:
 
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_INTEGRAL = r"\A(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))\z"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _field_kind(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
 
 
+def _whole_json(text: Column) -> Column:
+    """``text`` as a variant if all of it is one JSON value, else null. The parser
+    stops after the first value, so the text is parsed in a list that ends with its
+    own checksum: only then has everything before that been read as one value."""
+    mark = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    complete = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(complete, F.try_parse_json(text))
+
+
 def decode_steps(log: DataFrame, payload: str = "payload") -> DataFrame:
     """``{"order": N, "processId": P}`` step events, one JSON object per
     record, usually followed by a comma.
@@ -149,7 +159,7 @@ def decode_steps(log: DataFrame, payload: str = "payload") -> DataFrame:
     doc = F.col("_doc")
     pid_kind, ord_kind = F.col("_pid_kind"), F.col("_ord_kind")
     pid_missing = pid_kind.isNull() | (pid_kind == "VOID")
-    pid_ok = pid_missing | (pid_kind == "STRING") | pid_kind.rlike(_INTEGRAL)
+    pid_ok = pid_missing | (pid_kind == "STRING") | F.coalesce(F.col("_pid").rlike(_INTEGER), F.lit(False))
     ord_missing = ord_kind.isNull() | (ord_kind == "VOID")
     ord_value = F.when(ord_kind.isin(*_INT_KINDS), F.try_variant_get(doc, "$.order", "int")).when(
         ord_kind == "STRING", parse_int(F.variant_get(doc, "$.order", "string"))
@@ -164,11 +174,14 @@ def decode_steps(log: DataFrame, payload: str = "payload") -> DataFrame:
     ok = F.col("error").isNull()
     decoded = _staged(
         log,
-        {"_doc": F.try_parse_json(text)},
+        {"_doc": _whole_json(text)},
         {"_pid_kind": _field_kind(doc, "$.processId"), "_ord_kind": _field_kind(doc, "$.order")},
         {
             "_ord": ord_value,
-            "_pid": F.when(~pid_missing, F.variant_get(doc, "$.processId", "string")),
+            # The number as it was written, which tells 7 from 7.0.
+            "_pid": F.when(pid_kind == "STRING", F.variant_get(doc, "$.processId", "string")).when(
+                ~pid_missing, F.get_json_object(text, "$.processId")
+            ),
         },
         {"error": error},
         {"ok": ok, "process_id": _when_ok(ok, F.col("_pid")), "ord": _when_ok(ok, F.col("_ord"))},

@@ -31,12 +31,11 @@ BETA = 0.3
 
 
 def daily_trade_counts(trades: DataFrame) -> DataFrame:
-    """Trades per stock and day, zero-filled between the stock's first and
-    last trading day."""
+    """Trades per stock and day, zero-filled from the stock's first trading day
+    to the last one of the whole log, so every stock is forecast for the same day."""
     counts = trades.groupBy("stock", "trade_day").agg(F.count(F.lit(1)).alias("trades"))
-    spans = counts.groupBy("stock").agg(
-        F.min("trade_day").alias("_first"), F.max("trade_day").alias("_last")
-    )
+    last = counts.agg(F.max("trade_day")).first()[0]
+    spans = counts.groupBy("stock").agg(F.min("trade_day").alias("_first")).withColumn("_last", F.lit(last))
     days = spans.select(
         "stock", F.explode(F.sequence("_first", "_last", F.expr("interval 1 day"))).alias("trade_day")
     )

@@ -45,7 +45,7 @@ def _nearest_root(links: DataFrame) -> DataFrame:
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """The least node of its component for every node that has a link to another.
+    """The least node of its component, for every node that is not that node itself.
 
     ``links (a, b)`` holds each link at least once, in any direction; the result is
     ``(node, label)``. Two steps alternate: first every node hands its larger

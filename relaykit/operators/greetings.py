@@ -1,7 +1,7 @@
 """Personalised messages and inbox lookups: joins of the message stream
 with the user table and with the inbox.
 
-* ``greet_current`` looks each receiver up in the current, replicated user
+* ``greet_current`` looks each receiver up in the current user
   table (a broadcast hash join when the table's size is proven small).
 * ``greet_as_of`` uses the user version in force when the message arrived:
   changes and messages are merged per key in arrival order, a change first
@@ -20,9 +20,6 @@ from relaykit.functions.ordered import Running, running, time_bucket
 PLACEHOLDER = "<user>"
 KEY_SLICE_SECONDS = 60
 
-# Rows kept under which a table counts as small enough to copy to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def render(body: Column, first_name: Column, last_name: Column) -> Column:
     """Every literal ``<user>`` replaced by "first last"; the replacement is
@@ -30,18 +27,6 @@ def render(body: Column, first_name: Column, last_name: Column) -> Column:
     return F.replace(body, F.lit(PLACEHOLDER), F.concat(first_name, F.lit(" "), last_name))
 
 
-def replicated(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``table`` for broadcast only after checking its size.
-
-    The table is checkpointed into the session's checkpoint folder, which
-    cuts its lineage and makes the count and the join read the same files.
-    Above ``max_rows`` the join stays a shuffle join."""
-    saved = table.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
-
-
 def greet_current(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Messages whose receiver is a live user, rendered with that user's
     current name. Messages without a live user give no row."""

@@ -78,6 +78,17 @@ def inbox_flat(messages: DataFrame, key: str = "receiver") -> DataFrame:
     )
 
 
+def inbox_pages(messages: DataFrame, page_size: int = 100) -> DataFrame:
+    """Every receiver's inbox cut into numbered pages of ``page_size`` messages;
+    only a receiver's last page may be shorter."""
+    flat = inbox_flat(messages).withColumn("page", F.expr(f"(position - 1) div {page_size} + 1"))
+    item = F.struct("position", F.struct("sender_time", "inbox_time", "sender", "message").alias("item"))
+    pages = flat.groupBy("receiver", "page").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    return pages.select(
+        "receiver", "page", F.size("_items").alias("message_count"), F.col("_items.item").alias("messages")
+    )
+
+
 def count_updates(messages: DataFrame, key: str = "receiver") -> DataFrame:
     """The key's new running count after every message, as a table's
     update stream emits it with caching off."""

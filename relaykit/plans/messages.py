@@ -55,6 +55,37 @@ def inbox_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.inbox_flat(_messages(spark, data_dir))
 
 
+def _set_aside(spark: SparkSession, data_dir: str, job: str, late: bool = False) -> None:
+    """Writes the records that a job cannot use to its quarantine table; with
+    ``late`` also those whose event time is after the last usable year."""
+    decoded = distinct_records(dec.decode_messages(read_table(spark, data_dir, "message_log")))
+    after = F.coalesce(F.col("ts_ms") > windows.LAST_EVENT_MS, F.lit(False)) & F.lit(late)
+    bad = decoded.where(~F.col("ok") | after).select(
+        "log_partition", "log_offset", F.col("payload").alias("raw"),
+        F.coalesce("error", F.lit("event time out of range")).alias("reason"),
+    )
+    outputs.replace(spark, job, bad, "quarantine")
+
+
+def hopping_inbox_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-day inboxes under the zero-grace rule, one row per window and message,
+    written to the job's table; unusable records go to its quarantine."""
+    messages = _messages(spark, data_dir)
+    _set_aside(spark, data_dir, "hopping_inbox_flat", late=True)
+    return outputs.replace(spark, "hopping_inbox_flat", windows.hopping_inbox_flat(messages))
+
+
+def inbox_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inboxes in pages of 100 messages. Each page is also stored as a JSON
+    document under its receiver and number."""
+    pages = msg.inbox_pages(_messages(spark, data_dir))
+    _set_aside(spark, data_dir, "inbox_pages")
+    stored = outputs.replace(spark, "inbox_pages", pages)
+    documents = stored.select("receiver", "page", msg.inbox_document(F.col("messages")).alias("document"))
+    outputs.replace(spark, "inbox_pages", documents, "documents")
+    return stored
+
+
 def count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.count_updates(_messages(spark, data_dir))
 

@@ -46,8 +46,8 @@ def lookalike_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greetings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages personalised with the receiver's current name, from a user
-    table replicated to every task when its size allows."""
-    table = greetings.replicated(users.latest_user_table(_changes(spark, data_dir)))
+    user table; Spark copies it to every task when it measures small."""
+    table = users.latest_user_table(_changes(spark, data_dir))
     messages = decoded_messages(read_table(spark, data_dir, "message_log"), "record_key")
     return outputs.append(spark, "greeting_broadcast_job", greetings.greet_current(messages, table))
 
@@ -63,3 +63,9 @@ def greeting_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _changes(spark, data_dir)
     messages = decoded_messages(read_table(spark, data_dir, "message_log"))
     return greetings.greeting_misses(messages, changes)
+
+
+def export_users_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current user table as keyed wire records, written to the job's output."""
+    lines = dec.export_users_delimited(users.latest_user_table(_changes(spark, data_dir)))
+    return outputs.replace(spark, "export_users_delimited", lines)

@@ -56,10 +56,8 @@ def keyed(line: Column) -> tuple[Column, Column]:
     value the text between the first and second colon (or to the end); a
     line without a colon is all key and has no value."""
     first = F.instr(line, ":")
-    rest = F.substring(line, first + 1, 1 << 30)
-    key = F.when(first > 0, F.substring(line, F.lit(1), first - 1)).otherwise(line)
-    value = F.when(first > 0, F.substring_index(rest, ":", 1))
-    return key, value
+    fields = F.split(line, ":", 3)
+    return fields[0], F.when(first > 0, F.get(fields, F.lit(1)))
 
 
 def split_words(text: Column) -> Column:

@@ -32,7 +32,6 @@ from relaykit.streaming.sinks import (
     append_files,
     log_stream,
     run_available,
-    run_until_idle,
     use_rocksdb_state,
 )
 
@@ -348,11 +347,10 @@ def read_trade_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reorder_steps_stream(
-    spark: SparkSession, steps: str, root: str, idle_seconds: int = 30, wall_clock: bool = False
+    spark: SparkSession, steps: str, root: str, idle_seconds: int = 30
 ) -> None:
     """Steps re-sorted in threes per process in keyed state. Idle buffers
-    are discarded on arrival gaps; with ``wall_clock`` also by processing
-    time timers."""
+    are discarded on arrival gaps."""
     use_rocksdb_state(spark)
     decoded = dec.decode_steps(log_stream(spark, steps, "step_log")).dropDuplicates(RECORD)
     unprocessable = decoded.where("ok").where(F.col("ord").isNull() | F.col("process_id").isNull())
@@ -366,16 +364,13 @@ def reorder_steps_stream(
     sorted_steps = valid.select(
         "process_id", "log_partition", "log_offset", "record_ts", "ord"
     ).groupBy("process_id").transformWithStateInPandas(
-        statefulProcessor=state.StepBuffer(idle_seconds * 1000, 3, wall_clock),
+        statefulProcessor=state.StepBuffer(idle_seconds * 1000, 3),
         outputStructType=state.STEP_OUTPUT,
         outputMode="Append",
-        timeMode="ProcessingTime" if wall_clock else "None",
+        timeMode="None",
     )
     out, ckpt = _paths(root, "sorted")
-    if wall_clock:
-        run_until_idle(append_files(sorted_steps, out, ckpt), timeout_s=300.0)
-    else:
-        run_available(append_files(sorted_steps, out, ckpt))
+    run_available(append_files(sorted_steps, out, ckpt))
 
 
 # Greetings ---------------------------------------------------------------------------------

@@ -59,41 +59,16 @@ def _start(writer: DataStreamWriter) -> StreamingQuery:
         spark.conf.set(_SHUFFLE, previous)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
-    """Processes everything available now, then stops. A run that does not
-    finish in time is stopped and reported."""
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Processes everything available now, however long that takes, then stops."""
     query = _start(writer)
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))
     return query
 
 
-def run_until_idle(writer: DataStreamWriter, timeout_s: float = 600.0, poll_s: float = 0.5) -> StreamingQuery:
-    """For queries with processing-time timers, which keep an available-now
-    query running after its input is used up: stops the query at its first
-    empty batch after the input, or once ``timeout_s`` has passed."""
-    query = _start(writer)
-    waited = 0.0
-    while query.isActive and waited < timeout_s:
-        progress = query.recentProgress
-        status = query.status
-        idle = not status["isDataAvailable"] and not status["isTriggerActive"]
-        if idle and any(p.numInputRows > 0 for p in progress) and progress[-1].numInputRows == 0:
-            break
-        query.awaitTermination(poll_s)
-        waited += poll_s
-    if query.isActive:
-        query.stop()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(str(error))
-    return query
-
 
 def append_files(
     df: DataFrame,

@@ -115,13 +115,11 @@ STEP_OUTPUT = (
 
 class StepBuffer(StatefulProcessor):
     """A process's buffer of steps: emitted sorted in threes, discarded when
-    idle. Idleness is checked on arrival gaps (deterministic on replay) and,
-    with processing-time mode on, also by a wall-clock timer."""
+    idle. Idleness is checked on arrival gaps, so a replay gives the same result."""
 
-    def __init__(self, idle_ms: int = 30_000, group_size: int = 3, wall_clock: bool = False):
+    def __init__(self, idle_ms: int = 30_000, group_size: int = 3):
         self.idle_ms = idle_ms
         self.group_size = group_size
-        self.wall_clock = wall_clock
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -131,9 +129,6 @@ class StepBuffer(StatefulProcessor):
     def _clear(self) -> None:
         self.buffer.clear()
         self.last_added.clear()
-        if self.wall_clock:
-            for timer in self.handle.listTimers():
-                self.handle.deleteTimer(timer)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _gather(rows, ARRIVAL)
@@ -158,19 +153,12 @@ class StepBuffer(StatefulProcessor):
         if held:
             self.buffer.put(held)
             self.last_added.update((last,))
-            if self.wall_clock:
-                now = timerValues.getCurrentProcessingTimeInMs()
-                self.handle.registerTimer(now + self.idle_ms)
         if out:
             yield pd.DataFrame(
                 out,
                 columns=["log_partition", "log_offset", "process_id", "ord", "emitted_at", "rank"],
             ).astype({"log_partition": "int32", "ord": "int32", "rank": "int32"})
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._clear()
-        yield from ()
-
     def close(self) -> None:
         pass
 

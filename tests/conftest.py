@@ -1,10 +1,11 @@
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from builders import LOG_SCHEMA, log_rows
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,23 +34,6 @@ def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-
-LOG_SCHEMA = (
-    "log_partition int, log_offset bigint, record_ts timestamp, record_key string, payload string"
-)
-
-
-def log_rows(payloads, seconds=None, partition=0):
-    """Envelope rows for payloads in arrival order, one second apart unless
-    ``seconds`` gives each arrival time."""
-    seconds = seconds or list(range(len(payloads)))
-    return [
-        (partition, i, BASE + dt.timedelta(seconds=s), None, p)
-        for i, (p, s) in enumerate(zip(payloads, seconds))
-    ]
-
-
 @pytest.fixture()
 def message_log(spark):
     def make(payloads, seconds=None):

@@ -149,3 +149,19 @@ def test_text_lines_round_trip(spark, tmp_path):
     assert [r.line_no for r in got] == [1, 2, 3, 4, 5, 1]
     keyed = text_jobs.ingest_keyed_text(spark, str(folder)).orderBy("line_no").collect()
     assert [(r.line_no, r.key, r.value) for r in keyed][3:] == [(4, "key", "value"), (5, "last", None), (6, "k2", "v2")]
+
+
+def test_components_of_a_long_chain(spark):
+    order = [f"n{(i * 7) % 300:03}" for i in range(300)]
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [("x1", "x2")], "a string, b string")
+    labels = graph.component_labels(links).collect()
+    assert {r.node for r in labels} == {*order, "x2"} - {"n000"}
+    assert {r.label for r in labels} == {"n000", "x1"}
+
+
+def test_results_of_earlier_runs_stay(spark):
+    from relaykit.plans import outputs
+
+    first = outputs.replace(spark, "test-table", spark.range(3))
+    second = outputs.replace(spark, "test-table", spark.range(5))
+    assert (first.count(), second.count()) == (3, 5)

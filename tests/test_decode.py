@@ -125,3 +125,14 @@ def test_user_export_round_trip(spark):
     assert sorted((r.user_key, r.first_name, r.last_name) for r in back) == sorted(
         tuple(r) for r in users.collect()
     )
+
+
+def test_step_records_must_be_one_whole_object(spark):
+    long_id = "9" * 42
+    good = {'{"order":1,"processId":7},': "7", '{"order":1,"processId":%s}' % long_id: long_id, '{"processId":"7.0"} ,': "7.0"}
+    one = '{"order":1,"processId":7}'
+    bad = [one + " junk", one + "}", one + '{"order":2}', one + ",,", one + ',{"order":2}', one + "],[1", "[" + one + "]",
+           '{"order":1,"processId":7.0}', '{"order":1,"processId":{"a":1}}', '{"order":1,"processId":true}']
+    rows = {r.payload: r for r in decode_steps(_one(spark, [*good, *bad])).collect()}
+    assert {p: rows[p].process_id for p in good} == good
+    assert [p for p in bad if rows[p].ok] == []

@@ -1,8 +1,9 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import BASE
+from builders import BASE
 from relaykit.operators import greetings
 from relaykit.operators import messages as msg
 from relaykit.operators.users import applied_changes, latest_user_table
@@ -10,35 +11,46 @@ from relaykit.operators.users import applied_changes, latest_user_table
 # All payloads, names and times below are made up for the tests, including the
 # deliberately broken payloads.
 
-F2 = ["1001#ann#bob#one", "1002#ann#bob#two", "1003#shop#ann#offer", "1004#shop#bob#two"]
+RECEIVERS = "kim lee kim ira lee kim kim ira kim lee noa".split()
+LOG = [f"{5000 - 7 * i}#desk{i % 4}#{r}#note {i // 2}" for i, r in enumerate(RECEIVERS)]
+
+
+def _inboxes(payloads):
+    """What each receiver got, in order, worked out without Spark."""
+    inboxes = {}
+    for payload in payloads:
+        _, _, receiver, body = payload.split("#")
+        inboxes.setdefault(receiver, []).append(body)
+    return inboxes
 
 
 def test_counts_and_inboxes(spark, message_log):
-    messages = msg.decoded_messages(message_log(F2 + ["900#ann#bob#old"]))
+    messages = msg.decoded_messages(message_log(LOG))
+    expected = _inboxes(LOG)
     counts = {r.receiver: r.message_count for r in msg.count_by_key(messages).collect()}
-    assert counts == {"bob": 4, "ann": 1}
-    inbox = {r.receiver: r for r in msg.inbox_by_key(messages).collect()}
-    assert [m.message for m in inbox["bob"].messages] == ["one", "two", "two", "old"]
-    assert all(m.inbox_time >= m.sender_time for m in inbox["bob"].messages[:3])
+    assert counts == {k: len(v) for k, v in expected.items()}
+    inbox = {r.receiver: [m.message for m in r.messages] for r in msg.inbox_by_key(messages).collect()}
+    assert inbox == expected
 
 
-def test_update_streams(spark, message_log):
-    messages = msg.decoded_messages(message_log(F2))
+@pytest.mark.parametrize("gap", [1, 4000])
+def test_running_counts(spark, message_log, gap):
+    # With arrivals hours apart, a receiver's messages lie in several time slices.
+    messages = msg.decoded_messages(message_log(LOG, seconds=[gap * i for i in range(len(LOG))]))
     updates = msg.count_updates(messages).orderBy("log_offset").collect()
-    assert [(r.receiver, r.running_count) for r in updates] == [
-        ("bob", 1), ("bob", 2), ("ann", 1), ("bob", 3)
-    ]
-    flat = msg.inbox_flat(messages).orderBy("receiver", "position").collect()
-    assert [(r.receiver, r.position, r.message) for r in flat] == [
-        ("ann", 1, "offer"), ("bob", 1, "one"), ("bob", 2, "two"), ("bob", 3, "two")
-    ]
+    assert [r.running_count for r in updates] == [RECEIVERS[: i + 1].count(r) for i, r in enumerate(RECEIVERS)]
 
 
-def test_running_counts_cross_slices(spark, message_log):
-    # Arrivals hours apart land in different time slices of the scan.
-    messages = msg.decoded_messages(message_log(F2, seconds=[0, 4000, 8000, 9000]))
-    updates = msg.count_updates(messages).orderBy("log_offset").collect()
-    assert [r.running_count for r in updates] == [1, 2, 1, 3]
+def test_pages_joined_equal_the_flat_inbox(spark, message_log):
+    messages = msg.decoded_messages(message_log(LOG))
+    pages = msg.inbox_pages(messages, page_size=2).orderBy("receiver", "page").collect()
+    joined = {}
+    for page in pages:
+        joined.setdefault(page.receiver, []).extend(m.message for m in page.messages)
+    assert joined == _inboxes(LOG)
+    assert [(p.page, p.message_count) for p in pages if p.receiver == "kim"] == [(1, 2), (2, 2), (3, 1)]
+    flat = msg.inbox_flat(messages).orderBy("receiver", "position").collect()
+    assert [r.message for r in flat] == [m for _, inbox in sorted(joined.items()) for m in inbox]
 
 
 def test_inbox_document_and_sizes(spark, message_log):
@@ -55,15 +67,15 @@ def test_inbox_document_and_sizes(spark, message_log):
 
 
 def test_lookup_requests(spark, message_log):
-    messages = msg.decoded_messages(message_log(F2))
+    messages = msg.decoded_messages(message_log(LOG))
     requests = spark.createDataFrame(
-        [(1, BASE + dt.timedelta(seconds=1), "bob"), (2, BASE + dt.timedelta(hours=1), "bob"),
-         (3, BASE + dt.timedelta(hours=1), "cy"), (4, BASE, None), (5, BASE, "")],
+        [(1, BASE + dt.timedelta(seconds=5), "kim"), (2, BASE + dt.timedelta(hours=1), "kim"),
+         (3, BASE + dt.timedelta(hours=1), "Kim"), (4, BASE, None), (5, BASE, "")],
         "request_id bigint, requested_at timestamp, user_key string",
     )
     got = {r.request_id: (r.found, r.inbox_size, r.last_message)
            for r in greetings.lookup_inboxes(messages, requests).collect()}
-    assert got == {1: (True, 2, "two"), 2: (True, 3, "two"), 3: (False, 0, None),
+    assert got == {1: (True, 3, "note 2"), 2: (True, 5, "note 4"), 3: (False, 0, None),
                    4: (False, 0, None), 5: (False, 0, None)}
 
 
@@ -77,15 +89,13 @@ def _users(spark, rows):
 
 
 def test_lookup_join_renders_placeholders(spark, message_log):
-    users = latest_user_table(applied_changes(_users(spark, [(0, "ann", "Ann#Reed"), (0, "bob", "Bob#Stone")])))
-    messages = msg.decoded_messages(
-        message_log(["1#ann#bob#Hi <user>!", "2#ann#bob#plain", "3#shop#ann#Dear <user>, welcome",
-                     "4#shop#ann#<user> <user>", "5#shop#cy#Hi <user>", "6#x#bob#$1 <USER>"]),
-        "record_key",
-    )
-    got = {r.log_offset: r.text for r in greetings.greet_current(messages, users).collect()}
-    assert got == {0: "Hi Bob Stone!", 1: "plain", 2: "Dear Ann Reed, welcome",
-                   3: "Ann Reed Ann Reed", 5: "$1 <USER>"}
+    names = {"ira": "Ira#$1 \\\\", "noa": "Noa#de la Cruz"}
+    users = latest_user_table(applied_changes(_users(spark, [(0, k, v) for k, v in names.items()])))
+    bodies = ["<user>,<user><user>", "< user > or <USER>", "none", "ends with <user>"]
+    log = [f"{i}#desk#{r}#{b}" for i, (b, r) in enumerate((b, r) for b in bodies for r in ("ira", "noa", "IRA"))]
+    messages = msg.decoded_messages(message_log(log), "record_key")
+    got = sorted(r.text for r in greetings.greet_current(messages, users).collect())
+    assert got == sorted(b.replace("<user>", n.replace("#", " ")) for b in bodies for n in names.values())
 
 
 def test_changing_table_as_of(spark, message_log):

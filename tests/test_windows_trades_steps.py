@@ -1,8 +1,10 @@
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import BASE
+from builders import BASE
 from relaykit.operators import steps as st
 from relaykit.operators import trades as tr
 from relaykit.operators import windows
@@ -12,36 +14,55 @@ from relaykit.operators.messages import decoded_messages
 # deliberately broken payloads.
 
 DAY = 86_400_000
-DEC_13 = int(dt.datetime(2007, 12, 13, 10, 15, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
-def _windows(df):
-    return {(r.receiver, r.window_start.day): [m.message for m in r.messages] for r in df.collect()}
+def _wandering_log(count=150):
+    """Messages whose event times wander over two weeks, many of them late."""
+    rng = random.Random(4)
+    times = [int((20_000 + i / 12 - rng.expovariate(0.7)) * DAY) for i in range(count)]
+    return [(t, f"r{rng.randrange(4)}") for t in times]
 
 
-def test_descending_times_zero_grace(spark, message_log):
-    times = [DEC_13 + 2 * DAY, DEC_13 + 2 * DAY, DEC_13 + DAY, DEC_13]
-    log = message_log([f"{t}#s#bob#m{i + 1}" for i, t in enumerate(times)])
-    messages = decoded_messages(log)
-    closed = _windows(windows.hopping_inbox(messages, zero_grace=True))
-    assert closed == {("bob", 13): ["m1", "m2", "m3", "m4"], ("bob", 14): ["m1", "m2", "m3"],
-                      ("bob", 15): ["m1", "m2"]}
-    opened = _windows(windows.hopping_inbox(messages, zero_grace=False))
-    assert opened[("bob", 11)] == ["m4"] and opened[("bob", 12)] == ["m3", "m4"]
-    key = windows.hopping_inbox(messages).where("window_start = '2007-12-13'").collect()[0].window_key
-    assert key == "2007-12-13T00:00:00Z-2007-12-16T00:00:00Z-bob"
+def _expected_windows(log, zero_grace):
+    """Every (receiver, first day) with its message numbers, worked out one by one."""
+    found, dropped, latest = {}, Counter(), 0
+    for i, (t, receiver) in enumerate(log):
+        latest = max(latest, t)
+        for day in range(t // DAY - 2, t // DAY + 1):
+            if zero_grace and (day + 3) * DAY <= latest:
+                dropped[receiver] += 1
+            else:
+                found.setdefault((receiver, day), []).append(f"m{i}")
+    return found, dropped
 
 
-def test_second_receiver_late_messages(spark, message_log):
-    times = [DEC_13, DEC_13 + DAY, DEC_13 + 2 * DAY] * 2
-    receivers = ["bob"] * 3 + ["ann"] * 3
-    log = message_log([f"{t}#s#{r}#m" for t, r in zip(times, receivers)])
-    result = windows.hopping_inbox(decoded_messages(log))
-    sizes = {(r.receiver, r.window_start.day): r.message_count for r in result.collect()}
-    assert sizes == {("bob", 11): 1, ("bob", 12): 2, ("bob", 13): 3, ("bob", 14): 2, ("bob", 15): 1,
-                     ("ann", 13): 3, ("ann", 14): 2, ("ann", 15): 1}
-    drops = windows.late_window_drops(decoded_messages(log)).collect()
-    assert [(r.receiver, r.rejected_entries, r.lost_messages) for r in drops] == [("ann", 3, 0)]
+def _first_day(row):
+    return (row.window_start - dt.datetime(1970, 1, 1)).days
+
+
+def test_hopping_windows(spark, message_log):
+    log = _wandering_log()
+    messages = decoded_messages(message_log([f"{t}#s#{r}#m{i}" for i, (t, r) in enumerate(log)]))
+    for zero_grace in (True, False):
+        rows = windows.hopping_inbox(messages, zero_grace=zero_grace).collect()
+        got = {(r.receiver, _first_day(r)): [m.message for m in r.messages] for r in rows}
+        assert got == _expected_windows(log, zero_grace)[0]
+    expected, dropped = _expected_windows(log, True)
+    flat = {}
+    for r in windows.hopping_inbox_flat(messages).orderBy("receiver", "window_start", "position").collect():
+        flat.setdefault((r.receiver, _first_day(r)), []).append(r.message)
+        assert r.position == len(flat[r.receiver, _first_day(r)])
+    assert flat == expected
+    drops = {r.receiver: r.rejected_entries for r in windows.late_window_drops(messages).collect()}
+    assert drops == dict(dropped)
+
+
+def test_extreme_event_times_do_not_move_the_stream(spark, message_log):
+    times = [5 * DAY, 2**63 - 1, -(2**63), windows.LAST_EVENT_MS + 1, 5 * DAY + 1]
+    messages = decoded_messages(message_log([f"{t}#s#r#m{i}" for i, t in enumerate(times)]))
+    rows = windows.hopping_inbox_flat(messages).collect()
+    assert Counter(r.message for r in rows) == {"m0": 3, "m4": 3}
+    assert windows.daily_counts(messages).collect()[0].messages == 2
 
 
 TRADE_SCHEMA = "log_partition int, log_offset bigint, record_ts timestamp, source_file string, line_no int, payload string"
@@ -54,32 +75,33 @@ def _trades(spark, lines, day="24-10-2023"):
     )
 
 
-F6 = ["09:30,ann,sam,acme,10", "11:00,bob,sam,acme,2", "09:30,cy,sam,zeta,15", "09:30,bob,sam,acme,80"]
+def _random_trades(seed, count=40):
+    rng = random.Random(seed)
+    return [(f"b{rng.randrange(5)}", f"s{rng.randrange(4)}", f"k{rng.randrange(3)}", rng.randrange(1, 99)) for _ in range(count)]
 
 
 def test_trades_and_alerts(spark):
-    trades = tr.decoded_trades(_trades(spark, F6 + ["bad,line"]))
+    made = _random_trades(1)
+    lines = [f"10:{i:02},{','.join(map(str, t))}" for i, t in enumerate(made)]
+    trades = tr.decoded_trades(_trades(spark, [*lines, "bad,line"]))
     events = tr.trade_events(trades).collect()
-    legs = [e for e in events if e.route == "legs"]
-    alerts = [e for e in events if e.route == "alerts"]
-    assert len(legs) == 8 and len(alerts) == 2
-    per_key = {}
-    for e in legs:
-        per_key[e.event_key] = per_key.get(e.event_key, 0) + 1
-    assert per_key == {"ann": 1, "bob": 2, "cy": 1, "sam": 4}
-    assert {(a.log_offset, a.position, a.operation, a.type) for a in alerts} == {
-        (2, 2, "sell", "nonvoluntary-operation"), (3, 2, "sell", "nonvoluntary-operation")}
+    legs = Counter(e.event_key for e in events if e.route == "legs")
+    assert legs == Counter(b for b, *_ in made) + Counter(s for _, s, *_ in made)
+    sellers = [s for _, s, *_ in made]
+    late_sales = {i for i, s in enumerate(sellers) if sellers[:i].count(s) >= 2}
+    assert {e.log_offset for e in events if e.route == "alerts"} == late_sales
     positions = tr.user_stock_positions(trades)
     assert positions.groupBy("stock").agg(F.sum("net").alias("n")).where("n != 0").count() == 0
 
 
-def test_next_day_resets_quota(spark):
-    today = tr.decoded_trades(_trades(spark, F6))
-    tomorrow = tr.decoded_trades(_trades(spark, ["09:30,ann,sam,acme,1"], day="25-10-2023")).withColumn(
-        "log_offset", F.col("log_offset") + 10
-    )
-    alerts = tr.quota_alerts(today.unionByName(tomorrow)).collect()
-    assert sorted(a.sale_no for a in alerts) == [3, 4]
+def test_each_day_has_its_own_quota(spark):
+    logs = []
+    for day in range(3):
+        lines = [f"10:00,{','.join(map(str, t))}" for t in _random_trades(day, 12)]
+        logs.append(tr.decoded_trades(_trades(spark, lines, day=f"0{day + 3}-02-2025")).withColumn("log_partition", F.lit(day)))
+    alerts = Counter(a.log_partition for a in tr.quota_alerts(logs[0].unionByName(logs[1]).unionByName(logs[2])).collect())
+    sales = [Counter(s for _, s, *_ in _random_trades(day, 12)) for day in range(3)]
+    assert alerts == Counter({day: sum(max(0, n - 2) for n in c.values()) for day, c in enumerate(sales)})
 
 
 STEP_SCHEMA = "log_partition int, log_offset bigint, record_ts timestamp, process_id string, ord int"
