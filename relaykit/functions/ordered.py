@@ -12,6 +12,9 @@ order, so bucket ``b`` holds only rows that come after every row of bucket
 * the running aggregate inside the row's own bucket, a window partitioned by
   (key, bucket).
 
+The keys and the bucket travel as one struct, which is never null itself, so null
+keys join like any other and the join finds the rows where the window put them.
+
 Both parts are ordinary Spark operators; the widest task holds one bucket of
 one key. The buckets must be non-decreasing along the order, e.g. arrival
 time truncated to a number of seconds when arrival time leads the order.
@@ -28,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_rk_bucket"
+_SLICE = "_rk_slice"
 
 
 @dataclass(frozen=True)
@@ -46,16 +49,18 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def _window_agg(kind: str, col: Column, order: Column | None) -> Column:
-    if kind == "sum":
-        return F.sum(col)
-    if kind == "max":
-        return F.max(col)
-    if kind == "min":
-        return F.min(col)
+def _aggregate(kind: str, value: Column) -> Column:
+    """The window function of a running aggregate."""
+    if kind == "last":
+        return F.last(value, ignorenulls=True)
+    return {"sum": F.sum, "max": F.max, "min": F.min}[kind](value)
+
+
+def _total(kind: str, value: Column, order: Column) -> Column:
+    """The same aggregate over a whole bucket, whatever order its rows come in."""
     if kind == "last":
-        return F.last(col, ignorenulls=True)
-    raise ValueError(f"unsupported running aggregate {kind!r}")
+        return F.max_by(value, F.when(value.isNotNull(), order))
+    return _aggregate(kind, value)
 
 
 def _combine(kind: str, earlier: Column, within: Column) -> Column:
@@ -79,64 +84,41 @@ def running(
     rows of the same ``keys`` in ``order`` (``order`` must be unique within a
     key). ``bucket`` must be non-decreasing along ``order``.
 
-    The input is shuffled once, by (keys, bucket), for the in-bucket window;
-    the bucket totals are read off that window's output (the inclusive value
-    at each bucket's last row), so both branches share one exchange."""
-    keys = list(keys)
-    order_cols = [F.col(c) for c in order]
-    order_struct = F.struct(*order_cols)
-    base = df.withColumn(_BUCKET, bucket).withColumns(
-        {f"_rk_v_{name}": spec.value for name, spec in specs.items()}
+    The rows themselves are shuffled once, by (keys, bucket). The bucket totals are
+    aggregated from the input before their shuffle. That reads the input twice, so a
+    caller that chains scans should checkpoint between them."""
+    rows = df.withColumns(
+        {_SLICE: F.struct(*keys, bucket.alias("_bucket"))}
+        | {f"_rk_v_{name}": spec.value for name, spec in specs.items()}
     )
-
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
-    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    columns = {}
-    for name, spec in specs.items():
-        value = F.col(f"_rk_v_{name}")
-        columns[f"_rk_i_{name}"] = _window_agg(spec.kind, value, None).over(upto_row)
-        if not spec.inclusive:
-            columns[f"_rk_w_{name}"] = _window_agg(spec.kind, value, None).over(before_row)
-    within = base.withColumns(columns)
-
-    last_row = F.max_by(
-        F.struct(*[F.col(f"_rk_i_{name}").alias(name) for name in specs]), order_struct
+    place = F.struct(*order)
+    totals = rows.groupBy(_SLICE).agg(
+        *[_total(spec.kind, F.col(f"_rk_v_{name}"), place).alias(f"_rk_t_{name}") for name, spec in specs.items()]
     )
-    totals = within.groupBy(*keys, _BUCKET).agg(last_row.alias("_rk_t"))
-    earlier_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1
+    whole = F.col(_SLICE)
+    before = (
+        Window.partitionBy(*[whole[k] for k in keys])
+        .orderBy(whole["_bucket"])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier = totals.select(
-        *keys,
-        _BUCKET,
-        *[
-            _window_agg(spec.kind, F.col("_rk_t")[name], None).over(earlier_w).alias(f"_rk_e_{name}")
-            for name, spec in specs.items()
-        ],
+        _SLICE,
+        *[_aggregate(spec.kind, F.col(f"_rk_t_{name}")).over(before).alias(f"_rk_e_{name}") for name, spec in specs.items()],
     )
 
-    # Null-safe, so rows whose key is null keep their place in the scan.
-    sides = [*keys, _BUCKET]
-    earlier = earlier.select(*[F.col(c).alias(f"_rk_k_{c}") for c in sides], *[
-        F.col(f"_rk_e_{name}") for name in specs
-    ])
-    condition = [within[c].eqNullSafe(earlier[f"_rk_k_{c}"]) for c in sides]
-    joined = within.join(earlier, on=condition, how="inner").drop(*[f"_rk_k_{c}" for c in sides])
-    out = joined.withColumns(
+    inside = Window.partitionBy(_SLICE).orderBy(*order)
+    within = rows.withColumns(
         {
-            name: _combine(
-                spec.kind,
-                F.col(f"_rk_e_{name}"),
-                F.col(f"_rk_{'i' if spec.inclusive else 'w'}_{name}"),
+            f"_rk_w_{name}": _aggregate(spec.kind, F.col(f"_rk_v_{name}")).over(
+                inside.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
             )
             for name, spec in specs.items()
         }
     )
-    helper = [_BUCKET] + [
-        f"_rk_{p}_{name}" for name in specs for p in ("v", "i", "w", "e")
-    ]
-    return out.drop(*helper)
+    out = within.join(earlier, _SLICE).withColumns(
+        {name: _combine(spec.kind, F.col(f"_rk_e_{name}"), F.col(f"_rk_w_{name}")) for name, spec in specs.items()}
+    )
+    return out.drop(_SLICE, *[f"_rk_{p}_{name}" for name in specs for p in "vwe"])
 
 
 def running_count(

@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: a 5% bound is five deviations.
-DISTINCT_RSD = 0.01
+# Logarithm of a sketch's buckets: estimates deviate by about 0.7%.
+DISTINCT_LOG_BUCKETS = 14
 # Rank error of percentile_approx is 1 / accuracy of the group's size.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_senders(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("receiver").agg(
-        F.approx_count_distinct("sender", rsd=DISTINCT_RSD).alias("senders_est")
-    )
+    """Senders per receiver. A sketch starts as a short list, so the many receivers
+    with few senders cost little."""
+    sketch = F.hll_sketch_agg("sender", DISTINCT_LOG_BUCKETS)
+    return messages.groupBy("receiver").agg(F.hll_sketch_estimate(sketch).alias("senders_est"))
 
 
 def top_receivers(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -27,8 +28,8 @@ def top_receivers(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     Per-receiver counts are a map-side-combined aggregate (each task sends
     one partial count per receiver it saw), so the counts are exact at the
     cost of one row per receiver; the total reaches the driver as a number."""
-    counts = messages.groupBy("receiver").agg(F.count(F.lit(1)).alias("count_est"))
-    total = messages.agg(F.count(F.lit(1))).first()[0]
+    counts = messages.groupBy("receiver").agg(F.count(F.lit(1)).alias("count_est")).checkpoint()
+    total = counts.agg(F.sum("count_est")).first()[0] or 0
     return counts.where(F.col("count_est") >= F.lit(total * min_share)).select(
         "receiver", "count_est", (F.col("count_est") / F.lit(max(total, 1))).alias("share_est")
     )

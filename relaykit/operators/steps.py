@@ -8,9 +8,9 @@ is kept). A remainder is never emitted.
 
 Expressed over the whole log, the buffers are a grouping: a process's steps
 split into *runs* wherever the gap to the previous step exceeds ``ttl``, and
-each run into consecutive groups of three. Full groups are emitted, the
-incomplete group of a run is discarded, or stays buffered if it is the
-process's last run. Every per-process scan here (previous step, run number,
+each run into consecutive groups of three. A run is known by the rank of its
+first step. Full groups are emitted, the incomplete group of a run is
+discarded, or stays buffered if it is the process's last run. Every per-process scan here (previous step, run number,
 rank) is a sliced running aggregate, so a busy process is not one task; the
 final sort works on groups of at most three rows.
 """
@@ -27,6 +27,7 @@ from relaykit.sources.logs import ARRIVAL, distinct_records
 GROUP_SIZE = 3
 IDLE_SECONDS = 30
 KEY_SLICE_SECONDS = 60
+GROUP = ["process_id", "_run", "_group"]
 
 STEP_COLS = ["log_partition", "log_offset", "record_ts", "process_id", "ord"]
 
@@ -44,101 +45,57 @@ def _slice():
 
 
 def grouped_steps(steps: DataFrame, idle_seconds: float | None = IDLE_SECONDS) -> DataFrame:
-    """Every step with its run, its group inside the run, and whether the
-    group was emitted, discarded or left buffered. ``idle_seconds=None``
-    turns expiry off: a process is one run."""
+    """Every step with its run, its group inside the run, and whether that group
+    is ``_full``. ``idle_seconds=None`` turns expiry off: a process is one run."""
     key = ["process_id"]
-    one = F.lit(1).cast("bigint")
+    scans = {"_rank": Running("sum", F.lit(1).cast("bigint"))}
     if idle_seconds is None:
-        ranked = running(steps, key, ARRIVAL, _slice(), {"_rank": Running("sum", one)})
-        ranked = ranked.withColumn("_run", F.lit(0).cast("bigint"))
+        ranked = running(steps, key, ARRIVAL, _slice(), scans).withColumn("_run", F.lit(1).cast("bigint"))
     else:
-        with_prev = running(
-            steps,
-            key,
-            ARRIVAL,
-            _slice(),
-            {
-                "_prev_ts": Running("last", F.col("record_ts"), inclusive=False),
-                "_rank": Running("sum", one),
-            },
-        )
-        gap_us = F.unix_micros("record_ts") - F.unix_micros("_prev_ts")
-        is_break = F.col("_prev_ts").isNotNull() & (
-            gap_us > F.lit(int(idle_seconds * 1_000_000))
-        )
-        ranked = running(
-            with_prev.withColumn("_break", is_break.cast("bigint")),
-            key,
-            ARRIVAL,
-            _slice(),
-            {"_run": Running("sum", F.col("_break"))},
-        )
-
-    # The scans feed three consumers below; a checkpoint in the session's
-    # checkpoint folder computes them once and cuts the lineage.
-    ranked = ranked.checkpoint(eager=True)
-    run_key = ["process_id", "_run"]
-    run_stats = ranked.groupBy(*run_key).agg(
-        F.min("_rank").alias("_run_first"), F.count(F.lit(1)).alias("_run_size")
-    )
-    last_run = ranked.groupBy("process_id").agg(F.max("_run").alias("_last_run"))
-    in_run = (
-        ranked.join(run_stats, run_key)
-        .join(last_run, "process_id")
-        .withColumn("_pos", F.col("_rank") - F.col("_run_first"))
-        .withColumn("_group", F.floor(F.col("_pos") / GROUP_SIZE))
-    )
-    full_groups = F.floor(F.col("_run_size") / GROUP_SIZE)
-    status = (
-        F.when(F.col("_group") < full_groups, F.lit("emitted"))
-        .when(F.col("_run") < F.col("_last_run"), F.lit("discarded"))
-        .otherwise(F.lit("buffered"))
-    )
-    return in_run.withColumn("status", status)
-
-
-def sorted_groups(grouped: DataFrame) -> DataFrame:
-    """Ranks the steps of each emitted group by order, ties by arrival, and
-    stamps the group with its third step's arrival time."""
-    emitted = grouped.where(F.col("status") == "emitted")
-    group = Window.partitionBy("process_id", "_run", "_group")
-    by_ord = group.orderBy("ord", *ARRIVAL)
-    return emitted.withColumns(
+        scans["_prev_ts"] = Running("last", F.col("record_ts"), inclusive=False)
+        # The second scan reads its input twice.
+        placed = running(steps, key, ARRIVAL, _slice(), scans).checkpoint()
+        idle_us = F.unix_micros("record_ts") - F.unix_micros("_prev_ts")
+        first = F.when(F.col("_prev_ts").isNull() | (idle_us > int(idle_seconds * 1_000_000)), F.col("_rank"))
+        ranked = running(placed, key, ARRIVAL, _slice(), {"_run": Running("max", first)})
+    grouped = ranked.withColumn("_group", F.floor((F.col("_rank") - F.col("_run")) / GROUP_SIZE))
+    return grouped.withColumn("_full", F.count(F.lit(1)).over(Window.partitionBy(*GROUP)) == GROUP_SIZE)
+
+
+def with_places(grouped: DataFrame) -> DataFrame:
+    """Ranks the steps of each full group by order, ties by arrival, and stamps
+    them with its third step's arrival time; both are null in other groups."""
+    group = Window.partitionBy(*GROUP)
+    rank = F.row_number().over(group.orderBy("ord", *ARRIVAL)) - 1
+    return grouped.withColumns(
         {
-            "rank": (F.row_number().over(by_ord) - 1).cast("int"),
-            "emitted_at": F.max("record_ts").over(group),
+            "rank": F.when(F.col("_full"), rank).cast("int"),
+            "emitted_at": F.when(F.col("_full"), F.max("record_ts").over(group)),
         }
     )
 
 
 def reorder_steps(steps: DataFrame, idle_seconds: float | None = IDLE_SECONDS) -> DataFrame:
     """Emitted steps: one row each, with rank 0-2 in its group."""
-    out = sorted_groups(grouped_steps(steps, idle_seconds))
+    out = with_places(grouped_steps(steps, idle_seconds).where("_full"))
     return out.select("log_partition", "log_offset", "process_id", "ord", "emitted_at", "rank")
 
 
 def reorder_report(steps: DataFrame) -> DataFrame:
     """Without expiry: every step, emitted with its rank and time, or still
     buffered (rank and time null)."""
-    grouped = grouped_steps(steps, None)
-    emitted = sorted_groups(grouped).select(
-        "log_partition", "log_offset", "process_id", "ord",
-        F.lit(True).alias("emitted"), "emitted_at", "rank",
-    )
-    waiting = grouped.where(F.col("status") != "emitted").select(
-        "log_partition", "log_offset", "process_id", "ord",
-        F.lit(False).alias("emitted"),
-        F.lit(None).cast("timestamp").alias("emitted_at"),
-        F.lit(None).cast("int").alias("rank"),
+    return with_places(grouped_steps(steps, None)).select(
+        "log_partition", "log_offset", "process_id", "ord", F.col("_full").alias("emitted"), "emitted_at", "rank"
     )
-    return emitted.unionByName(waiting)
 
 
 def step_leftovers(steps: DataFrame, idle_seconds: float | None = IDLE_SECONDS) -> DataFrame:
+    """Steps never emitted: ``buffered`` in their process's last run, else ``discarded``."""
     grouped = grouped_steps(steps, idle_seconds)
-    return grouped.where(F.col("status") != "emitted").select(
-        "log_partition", "log_offset", "process_id", "ord", "status"
+    last = grouped.groupBy("process_id").agg(F.max("_run").alias("_last_run"))
+    status = F.when(F.col("_run") < F.col("_last_run"), "discarded").otherwise("buffered")
+    return grouped.where(~F.col("_full")).join(last, "process_id").select(
+        "log_partition", "log_offset", "process_id", "ord", status.alias("status")
     )
 
 

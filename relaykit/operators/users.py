@@ -76,7 +76,8 @@ def user_versions(changes: DataFrame) -> DataFrame:
     it (a set after a delete always starts one); identical repeats extend it.
     It ends at the next change that starts a version or deletes. The previous
     state, the version number and the end are running scans over the key's
-    changes, cut in time slices so a busy key is not one task."""
+    changes, cut in time slices so a busy key is not one task. Checkpoints
+    between the scans keep each from repeating the ones before it."""
     state = F.struct("is_delete", "first_name", "last_name")
     bucket = time_bucket(F.col("record_ts"), KEY_SLICE_SECONDS)
     with_prev = running(
@@ -88,7 +89,7 @@ def user_versions(changes: DataFrame) -> DataFrame:
         | ~F.col("_prev.first_name").eqNullSafe(F.col("first_name"))
         | ~F.col("_prev.last_name").eqNullSafe(F.col("last_name"))
     )
-    flagged = with_prev.withColumn("_start", starts).where(F.col("_start") | F.col("is_delete"))
+    flagged = with_prev.withColumn("_start", starts).where(F.col("_start") | F.col("is_delete")).checkpoint()
 
     # Boundaries in reverse arrival order: the next boundary's time is the
     # running last of the boundary times seen so far in that order.
@@ -105,7 +106,7 @@ def user_versions(changes: DataFrame) -> DataFrame:
         ["_r_ts", "_r_part", "_r_off"],
         -time_bucket(F.col("record_ts"), KEY_SLICE_SECONDS),
         {"valid_to": Running("last", F.col("record_ts"), inclusive=False)},
-    )
+    ).checkpoint()
     numbered = running(
         with_next,
         ["user_key"],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from relaykit.operators import decode as dec
 from relaykit.operators import graph, learning, messages as msg, sketches, windows
 from relaykit.operators.greetings import lookup_inboxes
+from relaykit.operators.quality import undecodable_messages
 from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table, replay_log
@@ -42,8 +43,12 @@ def export_messages_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receiver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages per receiver over all time."""
-    return msg.count_by_key(_messages(spark, data_dir))
+    """Decoded messages per receiver over all time, written to the job's table;
+    records that do not decode go to its quarantine."""
+    counts = msg.count_by_key(_messages(spark, data_dir))
+    rejected = undecodable_messages(read_table(spark, data_dir, "message_log"))
+    outputs.replace(spark, "receiver_counts", rejected, "quarantine")
+    return outputs.replace(spark, "receiver_counts", counts)
 
 
 def receiver_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,11 @@ def inbox_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.count_updates(_messages(spark, data_dir))
+    """Every receiver's new count after each message, written with the count in the
+    8-byte form that the count log stores."""
+    updates = msg.count_updates(_messages(spark, data_dir))
+    record = msg.count_as_bytes(F.col("running_count"))
+    return outputs.replace(spark, "count_updates", updates.withColumn("record", record)).drop("record")
 
 
 def export_inbox_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaykit.operators import decode as dec
 from relaykit.operators import steps as st
+from relaykit.operators.quality import undecodable_steps, unprocessable_steps
+from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
 
@@ -22,8 +24,12 @@ def decode_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps re-sorted in threes per process; idle buffers expire at 30 s."""
-    return st.reorder_steps(_steps(spark, data_dir), st.IDLE_SECONDS)
+    """Steps re-sorted in threes per process, written to the job's table; idle
+    buffers expire at 30 s. Steps without an order or a process go to quarantine."""
+    sorted_steps = st.reorder_steps(_steps(spark, data_dir), st.IDLE_SECONDS)
+    log = read_table(spark, data_dir, "step_log")
+    outputs.replace(spark, "reorder_steps", undecodable_steps(log).unionByName(unprocessable_steps(log)), "quarantine")
+    return outputs.replace(spark, "reorder_steps", sorted_steps)
 
 
 def reorder_without_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from relaykit.operators import decode as dec
 from relaykit.operators import forecast, graph, trades as tr
 from relaykit.operators.messages import decoded_messages
+from relaykit.operators.quality import unprocessable_trades
+from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
 
@@ -24,13 +26,26 @@ def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(dec.decode_trades(log).select(*cols))
 
 
+def _set_aside(spark: SparkSession, data_dir: str, job: str) -> None:
+    """Writes the trade lines that give no legs to the job's quarantine table."""
+    outputs.replace(spark, job, unprocessable_trades(read_table(spark, data_dir, "trade_log")), "quarantine")
+
+
 def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy and sell legs of every trade, and sell alerts over the quota."""
-    return tr.trade_events(_trades(spark, data_dir))
+    """Buy and sell legs of every trade, and sell alerts over the quota. Both
+    routes are written as one table, so they appear together or not at all."""
+    events = tr.trade_events(_trades(spark, data_dir))
+    _set_aside(spark, data_dir, "trade_events")
+    return outputs.replace(spark, "trade_events", events)
 
 
 def trade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.trade_legs(_trades(spark, data_dir))
+    """Both legs of every trade, written in one commit with the JSON record that
+    the leg log stores under the user's key."""
+    legs = tr.trade_legs(_trades(spark, data_dir))
+    _set_aside(spark, data_dir, "trade_legs")
+    record = F.to_json(F.struct("type", "user", "stock", "number"))
+    return outputs.replace(spark, "trade_legs", legs.withColumn("record", record)).drop("record")
 
 
 def daily_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:

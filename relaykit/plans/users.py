@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relaykit.operators import decode as dec
 from relaykit.operators import greetings, users
 from relaykit.operators.messages import decoded_messages
+from relaykit.operators.quality import undecodable_users
 from relaykit.plans import outputs
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
@@ -25,6 +26,9 @@ def decode_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current user table. Changes that do not decode go to quarantine."""
+    rejected = undecodable_users(read_table(spark, data_dir, "user_changelog"))
+    outputs.replace(spark, "latest_user_table", rejected, "quarantine")
     return users.latest_user_table(_changes(spark, data_dir))
 
 

@@ -1,11 +1,8 @@
 """Plain text files as ordered logs.
 
-Text files carry no line numbers, and Spark's line reader splits a file
-wherever the input is cut, so order inside a file is read by taking each
-file whole and splitting it into lines on the executor that holds it. That
-suits log segments of bounded size; a file is one task. Line numbers that
-run across several files (``number_across_files``) are a running count over
-the files in name order, computed without gathering the files in one task.
+Text files carry no line numbers, and Spark cuts large ones into blocks that
+different tasks read. A line's number is its place within its block plus the lines
+of the file's earlier blocks, so a file of any size is read in parallel.
 """
 
 from __future__ import annotations
@@ -13,42 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relaykit.functions.ordered import Running, running
+from relaykit.functions.ordered import running_count
 from relaykit.functions.text import split_fields
 
-# Line terminators of the producer's line reader: \r\n, \r or \n.
-_TERMINATOR = r"\r\n|\r|\n"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line_no, value)``: every line of every text file under
-    ``path``, numbered from 1 within its file, terminators removed. A final
-    terminator does not start an empty line."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value").alias("_text")
-    )
-    body = F.regexp_replace(F.col("_text"), r"(?:\r\n|\r|\n)\z", "")
-    lines = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, _TERMINATOR, -1)
+    ``path``, numbered from 1 within its file. Lines end at ``\\r\\n``, ``\\r`` or
+    ``\\n``, which are removed; a final one does not start an empty line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_read"),
+        "value",
     )
-    return files.select(
-        "file", F.posexplode(lines).alias("_pos", "value")
-    ).select("file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
+    return running_count(lines, ["file"], ["_read"], F.col("_block"), "line_no").select("file", "line_no", "value")
 
 
 def number_across_files(lines: DataFrame, name: str = "seq") -> DataFrame:
-    """Adds a 1-based number running over all lines, files in name order.
-    Files are ranked on the small table of file names, then each file is a
-    slice of the running count."""
-    files = lines.select("file").distinct()
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("file")))
-    return running(
-        lines.join(ranked, "file"),
-        [],
-        ["file", "line_no"],
-        F.col("_file_rank").cast("bigint"),
-        {name: Running("sum", F.lit(1).cast("bigint"))},
-    ).drop("_file_rank")
+    """Adds a 1-based number running over all lines, files in name order: the
+    line's number plus the lines of earlier files, from a table of one row a file."""
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_lines"))
+    starts = files.select("file", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_start"))
+    return lines.join(starts, "file").withColumn(name, F.col("_start") + F.col("line_no")).drop("_start")
 
 
 def keyed(line: Column) -> tuple[Column, Column]:

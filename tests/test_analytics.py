@@ -2,18 +2,21 @@
 round trips and held-out quality."""
 
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from relaykit.functions.ordered import Running, running
 from relaykit.operators import graph, learning, sketches
 from relaykit.operators.messages import decoded_messages
 from relaykit.operators.trades import daily_active_traders, decoded_trades
 from relaykit.plans import messages as message_jobs
 from relaykit.plans import text as text_jobs
 from relaykit.plans import trades as trade_jobs
+from relaykit.sources import text as text_source
 from relaykit.sources.logs import read_table
 
 
@@ -165,3 +168,34 @@ def test_results_of_earlier_runs_stay(spark):
     first = outputs.replace(spark, "test-table", spark.range(3))
     second = outputs.replace(spark, "test-table", spark.range(5))
     assert (first.count(), second.count()) == (3, 5)
+
+
+def test_lines_of_a_file_in_many_splits(spark, tmp_path):
+    lines = [f"{i} " + "x" * (i % 37) for i in range(400)]
+    (tmp_path / "a.txt").write_text("\n".join(lines))
+    (tmp_path / "b.txt").write_text("last\n\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "300b")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        read = text_source.read_lines(spark, str(tmp_path))
+        got = text_source.number_across_files(read).orderBy("seq").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [(r.seq, r.value) for r in got] == list(enumerate([*lines, "last", ""], 1))
+    assert [r.line_no for r in got] == [*range(1, 401), 1, 2]
+
+
+def test_running_scan_with_null_keys(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "b"]), rng.choice([None, 1]), i, rng.choice([None, i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, j int, at int, v int")
+    specs = {"n": Running("sum", F.lit(1)), "seen": Running("last", F.col("v"), inclusive=False), "top": Running("max", F.col("v"))}
+    got = {r["at"]: r for r in running(df, ["k", "j"], ["at"], F.floor(F.col("at") / 20), specs).collect()}
+    count, seen = Counter(), {}
+    for k, j, at, v in rows:
+        count[k, j] += 1
+        assert (got[at].n, got[at].seen) == (count[k, j], seen.get((k, j)))
+        seen[k, j] = seen.get((k, j)) if v is None else v
+        assert got[at].top == seen[k, j]
