@@ -30,28 +30,31 @@ def backoff_scores(
     )
     texts = docs.select(F.col(id_col).alias("id"), hashes.alias("words"))
     words = texts.select("id", F.explode("words").alias("word"))
-    pairs = texts.select(
-        "id", F.explode(F.arrays_zip(F.expr("slice(words, 1, greatest(size(words) - 1, 0))").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))).alias("p")
-    ).select("id", F.xxhash64("p.a", "p.b").alias("pair"), "p.a", "p.b")
+    neighbours = F.arrays_zip(
+        F.expr("slice(words, 1, greatest(size(words) - 1, 0))").alias("a"), F.expr("slice(words, 2, size(words))").alias("b")
+    )
+    pairs = texts.select("id", F.explode(neighbours).alias("p"))
 
     counts = stored(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
     alone = F.log(F.lit(penalty) * F.col("n") / total)
-    known = pairs.groupBy("pair").agg(F.count("*").alias("both"), F.first("a").alias("a"), F.first("b").alias("b"))
+    known = stored(
+        pairs.groupBy("p.a", "p.b").agg(F.count("*").alias("both")).filter(F.col("both") >= least_pairs), "pair-counts"
+    )
     gains = stored(
-        known.filter(F.col("both") >= least_pairs)
-        .join(counts.select(F.col("word").alias("a"), F.col("n").alias("before")), "a")
+        known.join(counts.select(F.col("word").alias("a"), F.col("n").alias("before")), "a")
         .join(counts.select(F.col("word").alias("b"), "n"), "b")
-        .select("pair", (F.log(F.col("both") / F.col("before")) - alone).alias("gain")),
+        .select(F.xxhash64("a", "b").alias("pair"), (F.log(F.col("both") / F.col("before")) - alone).alias("gain")),
         "pair-gains",
     )
+    # Each join is written on its own, so that only one set of exploded rows is on disk at a time.
     single = words.join(counts, "word").groupBy("id").agg(F.count("*").alias("n_words"), F.sum(alone).alias("base"))
-    double = pairs.select("id", "pair").join(gains, "pair").groupBy("id").agg(
+    double = pairs.select("id", F.xxhash64("p.a", "p.b").alias("pair")).join(gains, "pair").groupBy("id").agg(
         F.count("*").alias("known_pairs"), F.sum("gain").alias("gain")
     )
-    sums = single.join(double, "id", "left")
+    sums = stored(single, "word-sums").join(stored(double, "pair-sums"), "id", "left")
     return (
-        texts.select("id").distinct()
+        docs.select(F.col(id_col).alias("id")).distinct()
         .join(sums, "id", "left")
         .select(
             F.col("id").alias(id_col),
