@@ -8,7 +8,8 @@ similarity is then computed in full.
 
 Equal texts are grouped beforehand. Within a band's group the members are compared
 with one leader, not with each other, and only what links have not yet joined goes on to
-a further round. So a group of copies costs a few comparisons per member.
+a further round. So a group of copies costs a few comparisons per member. Large groups
+whose members stay separate are compared in blocks, as products of small matrices.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ WORDS = 5
 BANDS, ROWS = 24, 5
 #: Rounds in which each group has one leader.
 ROUNDS = 3
+#: Members of a block, and the comparisons in a group from which on it is cut into blocks.
+BLOCK, MANY = 512, 20_000
 #: Rows of the table of random numbers; shingles that share one share its numbers.
 DRAWS = 1 << 14
 #: Counters in each of the two rows of the frequency sketch.
@@ -98,8 +101,11 @@ class Sampler:
 
     def weigh(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         hashes, counts = shingles(text, self.codes)
+        return hashes, counts * self._rarities(hashes)
+
+    def _rarities(self, hashes: np.ndarray) -> np.ndarray:
         first, second = _slots(hashes)
-        return hashes, counts * np.maximum(self.rarity[0][first], self.rarity[1][second])
+        return np.maximum(self.rarity[0][first], self.rarity[1][second])
 
     def bands(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One number per band; none for a text without shingles."""
@@ -145,6 +151,64 @@ class Sampler:
         weighted = least / max(1e-9, float(wa.sum()) + float(wb.sum()) - least)
         return max(weighted, len(shared) / max(1, len(ha) + len(hb) - len(shared)))
 
+    def similarities(self, left: list[str], right: list[str]) -> np.ndarray:
+        """``similarity`` of each text on the left with each on the right.
+
+        The n-th use of a shingle in a text is a column of its own, so that the shared
+        weight of two texts is the product of their rows."""
+        owners, columns, weights, firsts = [], [], [], []
+        for i, text in enumerate([*left, *right]):
+            hashes, counts = shingles(text, self.codes)
+            use = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            columns.append(np.repeat(hashes, counts) + use.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            weights.append(np.repeat(self._rarities(hashes), counts))
+            firsts.append((use == 0).astype(np.float32))
+            owners.append(np.full(len(use), i))
+        owner = np.concatenate(owners)
+        _, column, uses = np.unique(np.concatenate(columns), return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(uses[column] > 1)
+        shared = shared[np.argsort(column[shared], kind="stable")]
+        column = np.unique(column[shared], return_inverse=True)[1]
+        best = np.zeros((len(left), len(right)))
+        for values in (np.concatenate(weights), np.concatenate(firsts)):
+            sums, common = np.bincount(owner, values, len(left) + len(right)), np.zeros(best.shape)
+            for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+                low, high = np.searchsorted(column, [start, start + 4096])
+                at, rows = shared[low:high], np.zeros((len(sums), 4096), np.float32)
+                rows[owner[at], column[low:high] - start] = np.sqrt(values[at])
+                common += rows[: len(left)] @ rows[len(left) :].T
+            union = sums[: len(left), None] + sums[None, len(left) :] - common
+            best = np.maximum(best, common / np.maximum(union, 1e-9))
+        return best
+
+
+def similar_in_blocks(texts: DataFrame, parts: DataFrame, leaders: DataFrame, sizes: DataFrame, sampler, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of a part's leader and a similar member of another part, in the
+    groups of ``sizes (band, key, members, leaders)``.
+
+    Each block of leaders meets each block of members in a task of its own, and only
+    similar pairs leave it."""
+    group, kind = ["band", "key"], texts.schema["id"].dataType.simpleString()
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("id"), blocks(count))
+    led = leaders.withColumnRenamed("leader", "id").join(sizes, group).select(
+        *group, "part", "id", F.lit(True).alias("leads"), own("leaders").alias("row"), every("members").alias("column")
+    )
+    rest = parts.join(sizes, group).select(
+        *group, "part", "id", F.lit(False).alias("leads"), every("leaders").alias("row"), own("members").alias("column")
+    )
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = block[block["leads"]], block[~block["leads"]]
+        alike = sampler.value.similarities(list(left["text"]), list(right["text"])) >= similarity - 1e-4
+        alike &= left["part"].to_numpy()[:, None] != right["part"].to_numpy()[None, :]
+        i, j = np.nonzero(alike)
+        return pd.DataFrame({"x": left["id"].to_numpy()[i], "y": right["id"].to_numpy()[j]})
+
+    found = led.unionByName(rest).join(texts, "id").groupBy(*group, "row", "column").applyInPandas(compare, f"x {kind}, y {kind}")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
 
 def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between similar texts that share a band.
@@ -170,8 +234,19 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
             order = F.xxhash64("part", F.lit(turn)) if turn else F.col("id")
             leaders = leaders.groupBy(*group).agg(F.min(F.struct(order.alias("order"), "part", "leader")).alias("first"))
             leaders = leaders.select(*group, "first.part", "first.leader")
-        met = parts.join(leaders.withColumnRenamed("part", "led"), group).filter("part != led")
-        pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        few = leaders
+        if turn == ROUNDS:
+            leaders = stored(leaders, "part-leaders")
+            sizes = parts.groupBy(*group).agg(F.count("*").alias("members")).join(
+                leaders.groupBy(*group).agg(F.count("*").alias("leaders")), group
+            )
+            large = stored(sizes.filter(F.col("members") * F.col("leaders") >= MANY), "large-groups")
+            few = leaders.join(large, group, "left_anti")
+        met = parts.join(few.withColumnRenamed("part", "led"), group).filter("part != led")
+        pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        if turn == ROUNDS:
+            pairs = pairs.unionByName(similar_in_blocks(texts, parts, leaders, large, sampler, similarity))
+        pairs = pairs.distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         judged = stored(
