@@ -144,6 +144,16 @@ def test_near_copies(spark, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_blocks_give_the_similarities_of_single_comparisons():
+    import numpy as np
+
+    made = ["", "a b", "a b c d e f " * 50, *_texts(5, 12), *[t + " more words" for t in _texts(5, 12)]]
+    sampler = near_copies.Sampler(np.random.default_rng(0).integers(1, 400, (2, near_copies.WIDTH)), 1000)
+    sampler.__setstate__(sampler.rarity)
+    expected = [[sampler.similarity(a, b) for b in made[5:]] for a in made]
+    assert np.allclose(sampler.similarities(made, made[5:]), expected, atol=1e-4)
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
