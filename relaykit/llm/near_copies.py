@@ -8,8 +8,9 @@ similarity is then computed in full.
 
 Equal texts are grouped beforehand. Within a band's group the members are compared
 with one leader, not with each other, and only what links have not yet joined goes on to
-a further round. So a group of copies costs a few comparisons per member. Large groups
-whose members stay separate are compared in blocks, as products of small matrices.
+a further round. So a group of copies costs a few comparisons per member. What is still
+separate in the end is compared member by member, in large groups by blocks, as products
+of small matrices.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ WORDS = 5
 BANDS, ROWS = 24, 5
 #: Rounds in which each group has one leader.
 ROUNDS = 3
-#: Members of a block, and the comparisons in a group from which on it is cut into blocks.
-BLOCK, MANY = 512, 20_000
+#: Members of a block, and the comparisons in a group from which on it is compared in blocks.
+BLOCK, MANY = 512, 1_000
 #: Rows of the table of random numbers; shingles that share one share its numbers.
 DRAWS = 1 << 14
 #: Counters in each of the two rows of the frequency sketch.
@@ -182,32 +183,57 @@ class Sampler:
         return best
 
 
-def similar_in_blocks(texts: DataFrame, parts: DataFrame, leaders: DataFrame, sizes: DataFrame, sampler, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of a part's leader and a similar member of another part, in the
-    groups of ``sizes (band, key, members, leaders)``.
+def joining_pairs(left: np.ndarray, right: np.ndarray) -> list[int]:
+    """The places of those pairs of parts that suffice to connect all that ``left`` and
+    ``right`` connect pair by pair."""
+    above, found = {}, []
 
-    Each block of leaders meets each block of members in a task of its own, and only
-    similar pairs leave it."""
+    def top(part):
+        while (up := above.get(part, part)) != part:
+            above[part] = above.get(up, up)
+            part = up
+        return part
+
+    for place, (x, y) in enumerate(zip(left, right)):
+        x, y = top(x), top(y)
+        if x != y:
+            above[x] = y
+            found.append(place)
+    return found
+
+
+def similar_in_blocks(texts: DataFrame, parts: DataFrame, sampler, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between similar members of different parts, in the groups of
+    ``parts (band, key, id, part)``.
+
+    Groups are cut into blocks. Every two blocks meet in a task of their own, which
+    compares all their members. Of the links between parts that a task has already
+    joined it returns none, since they would not change a class."""
     group, kind = ["band", "key"], texts.schema["id"].dataType.simpleString()
-    blocks = lambda count: F.ceil(F.col(count) / BLOCK)
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
-    own = lambda count: F.pmod(F.xxhash64("id"), blocks(count))
-    led = leaders.withColumnRenamed("leader", "id").join(sizes, group).select(
-        *group, "part", "id", F.lit(True).alias("leads"), own("leaders").alias("row"), every("members").alias("column")
-    )
-    rest = parts.join(sizes, group).select(
-        *group, "part", "id", F.lit(False).alias("leads"), every("leaders").alias("row"), own("members").alias("column")
+    sizes = parts.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = (
+        parts.join(sizes, group)
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(*group, "part", "id", "own", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
     )
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        left, right = block[block["leads"]], block[~block["leads"]]
-        alike = sampler.value.similarities(list(left["text"]), list(right["text"])) >= similarity - 1e-4
-        alike &= left["part"].to_numpy()[:, None] != right["part"].to_numpy()[None, :]
-        i, j = np.nonzero(alike)
-        return pd.DataFrame({"x": left["id"].to_numpy()[i], "y": right["id"].to_numpy()[j]})
-
-    found = led.unionByName(rest).join(texts, "id").groupBy(*group, "row", "column").applyInPandas(compare, f"x {kind}, y {kind}")
-    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        own = sampler.value
+        left, right = block[block["own"] == block["row"]], block[block["own"] == block["column"]]
+        (x, p, a), (y, q, b) = ([side[c].to_numpy() for c in ("id", "part", "text")] for side in (left, right))
+        apart = p[:, None] != q[None, :]
+        if not apart.any():
+            return pd.DataFrame({"a": x[:0], "b": y[:0]})
+        alike = own.similarities(list(a), list(b))
+        for i, j in np.argwhere(apart & (np.abs(alike - similarity) < 1e-4)):  # too close for products of floats
+            alike[i, j] = own.similarity(a[i], b[j])
+        i, j = np.nonzero(apart & (alike >= similarity))
+        chosen = joining_pairs(p[i], q[j])
+        return pd.DataFrame({"a": x[i[chosen]], "b": y[j[chosen]]})
+
+    found = placed.join(texts, "id").groupBy(*group, "row", "column").applyInPandas(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: float) -> DataFrame:
@@ -215,9 +241,10 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
 
     ``texts (id, text)``; ``members (band, key, id)``. In each round a member of every
     group leads and is compared with those that no links join to it yet; first the
-    least one, then the least of a part picked at random. In the last round every part
-    that is still separate has a leader. A group that links already hold together needs
-    no further comparison."""
+    least one, then the least of a part picked at random. In the last round all members
+    of parts that are still separate are compared with each other, so no two similar
+    texts of a group stay apart. A group that links already hold together needs no
+    further comparison."""
 
     @F.pandas_udf("double")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -229,23 +256,17 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     compared, parts = None, members.withColumn("part", F.col("id"))
     for turn in range(ROUNDS + 1):
-        leaders = parts.groupBy(*group, "part").agg(F.min("id").alias("leader")) if turn else parts.withColumn("leader", F.col("id"))
         if turn < ROUNDS:
+            leaders = parts.groupBy(*group, "part").agg(F.min("id").alias("leader")) if turn else parts.withColumn("leader", F.col("id"))
             order = F.xxhash64("part", F.lit(turn)) if turn else F.col("id")
             leaders = leaders.groupBy(*group).agg(F.min(F.struct(order.alias("order"), "part", "leader")).alias("first"))
             leaders = leaders.select(*group, "first.part", "first.leader")
-        few = leaders
-        if turn == ROUNDS:
-            leaders = stored(leaders, "part-leaders")
-            sizes = parts.groupBy(*group).agg(F.count("*").alias("members")).join(
-                leaders.groupBy(*group).agg(F.count("*").alias("leaders")), group
-            )
-            large = stored(sizes.filter(F.col("members") * F.col("leaders") >= MANY), "large-groups")
-            few = leaders.join(large, group, "left_anti")
-        met = parts.join(few.withColumnRenamed("part", "led"), group).filter("part != led")
+        else:
+            large = parts.groupBy(*group).agg(F.count("*").alias("n")).filter(F.col("n") * F.col("n") >= MANY).select(*group)
+            large = stored(large, "large-groups")
+            leaders = parts.join(large, group, "left_anti").withColumnRenamed("id", "leader")
+        met = parts.join(leaders.withColumnRenamed("part", "led"), group).filter("part != led")
         pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        if turn == ROUNDS:
-            pairs = pairs.unionByName(similar_in_blocks(texts, parts, leaders, large, sampler, similarity))
         pairs = pairs.distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -258,7 +279,8 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
         compared = judged if compared is None else compared.unionByName(judged)
         links = compared.filter("alike").select("a", "b")
         if turn == ROUNDS:
-            return links
+            blocks = similar_in_blocks(texts, parts.join(large, group, "left_semi"), sampler, similarity)
+            return links.unionByName(stored(blocks, "links-in-blocks"))
         labels = component_labels(links)
         parts = members.join(labels, members["id"] == labels["node"], "left").select(
             *members.columns, F.coalesce("label", "id").alias("part")

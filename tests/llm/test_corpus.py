@@ -144,6 +144,24 @@ def test_near_copies(spark, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("many, block", [(1000, 512), (0, 512), (0, 2)])
+def test_families_joined_only_by_later_members(spark, monkeypatch, many, block):
+    import numpy as np
+
+    monkeypatch.setattr(near_copies, "MANY", many)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    words, chain = [f"w{i}" for i in range(104)], []
+    for step in range(4):  # only neighbours in the chain are similar by 0.8
+        chain.append(" ".join(words))
+        words[10 + 20 * step] = words[20 + 20 * step] = f"changed{step}"
+    texts = spark.createDataFrame(list(zip([0, 2, 3, 1], chain)), "id long, text string")
+    groups = [(0, 7, 0), (0, 7, 2), (1, 7, 1), (1, 7, 3), *[(2, 7, i) for i in range(4)]]
+    members = spark.createDataFrame(groups, "band int, key long, id long")
+    sampler = spark.sparkContext.broadcast(near_copies.Sampler(np.zeros((2, near_copies.WIDTH), np.int64), 4))
+    links = near_copies.near_copy_links(texts, members, sampler, 0.8)
+    assert {(r.a, r.b) for r in links.collect()} == {(0, 2), (1, 3), (2, 3)}
+
+
 def test_blocks_give_the_similarities_of_single_comparisons():
     import numpy as np
 
