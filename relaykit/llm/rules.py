@@ -25,6 +25,8 @@ COMMON_WORDS = {
     "nl": ("de", "van", "het", "een", "en", "in", "is", "dat", "op", "te", "met", "voor"),
     "pt": ("de", "a", "o", "que", "e", "do", "da", "em", "um", "para", "com", "não"),
 }
+#: Least share of common words in a text that stands for its language.
+COMMON_SHARE = 0.05
 SYMBOLS = r"[#*$%&|<>]"
 #: Character classes, white space second; what matches none is the last bin.
 CLASSES = (r"[\p{Ll}\p{Lo}\p{M}]+", r"\s+", r"[\p{Lu}\p{Lt}]+", r"[.,;:!?'\"()-]+", r"\p{N}+")
@@ -143,8 +145,11 @@ def judge_texts(
     (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     three-word windows found twice or more). ``base_failed``: fewer than 50 words, or
     more than half of them repeated. ``kept``: not failed, and for texts of at least
-    ``least_words`` words both distances are within their limits. A text without any
-    common word has no reference language and is judged by the plain rules only.
+    ``least_words`` words both distances are within their limits. References come
+    from texts with at least ``COMMON_SHARE`` common words, since stray ones show no
+    language. A text whose language has no reference, or that has no common word, is
+    compared with every language and has the smallest of the distances. Distances are
+    null, and only the plain rules count, if the whole corpus gives no reference.
     """
     profiles = stored(
         profile(docs, id_col, text_col).withColumn(
@@ -157,16 +162,20 @@ def judge_texts(
     )
     references = stored(
         profiles.filter("not base_failed and language is not null")
+        .filter(F.col("common_words")[12] <= (1 - COMMON_SHARE) * F.col("n_words"))
         .withColumn("chars", reduce(lambda a, b: a + b, [F.col("classes")[i] for i in range(len(CLASSES) + 1)]))
         .groupBy(F.col("language").alias("of"))
         .agg(median("classes", len(CLASSES) + 1, "chars").alias("q1"), median("common_words", 13, "n_words").alias("q2")),
         "language-references",
     )
-    doubles = lambda name: F.col(name).cast("array<double>")
-    judged = profiles.join(references, F.col("language") == F.col("of"), "left").select(
-        "*",
-        js_distance(doubles("classes"), F.col("q1")).alias("class_distance"),
-        js_distance(doubles("common_words"), F.col("q2")).alias("word_distance"),
+    every = references.agg(F.collect_list(F.struct("of", "q1", "q2")).alias("references"))
+    own = lambda r: r["of"].eqNullSafe(F.col("language"))
+    fitting = F.when(F.exists("references", own), F.filter("references", own)).otherwise(F.col("references"))
+    least = lambda name, q: F.array_min(
+        F.transform("fitting", lambda r: js_distance(F.col(name).cast("array<double>"), r[q]))
+    )
+    judged = profiles.crossJoin(F.broadcast(every)).withColumn("fitting", fitting).select(
+        "*", least("classes", "q1").alias("class_distance"), least("common_words", "q2").alias("word_distance")
     )
     near = (F.col("class_distance") <= class_distance) & (F.col("word_distance") <= word_distance)
     return judged.select(

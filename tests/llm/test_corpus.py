@@ -228,3 +228,21 @@ def test_rule_counts(docs, texts, no_docs):
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in text)
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
     assert rules.judge_texts(no_docs).count() == 0
+
+
+def test_texts_without_common_words_are_judged_by_the_nearest_language(spark):
+    rng = random.Random(4)
+    names = ["en", "de"]
+    others = ["".join(rng.choices("bcdfgklm", k=5)) for _ in range(300)]
+    plain = [
+        " ".join(rng.choice(others if k % 3 else rules.COMMON_WORDS[names[i % 2]]) for k in range(150)) for i in range(20)
+    ]
+    glued = " ".join(w + "&&&" for w in plain[0].split())  # damaged on purpose
+    short = " ".join(glued.split()[:60])
+    stray = glued + " het"  # the only text with a Dutch word
+    got = {r.doc_id: r for r in rules.judge_texts(_docs(spark, [*plain, glued, short, stray])).collect()}
+    assert all(got[i].kept and got[i].language == names[i % 2] for i in range(20))
+    assert not got[20].base_failed and got[20].language is None
+    assert got[20].word_distance > 0.26 and not got[20].kept
+    assert got[21].kept
+    assert got[22].language == "nl" and not got[22].kept
