@@ -63,7 +63,8 @@ def mark_copies(
     Returns one row per input row: the id, ``keep_id`` (the largest id of the
     group), ``group_size``, ``kept``, ``text_sha256``, and ``row``, a struct of the
     whole input row, so that no input column can clash with a result. Null texts
-    are equal to empty ones. Rows that share both text and id all stay.
+    are equal to empty ones. Rows that share both text and id are marked
+    alike; ``without_copies`` keeps one of them.
 
     The filter takes ``bits_per_row`` bits for every row. It is broadcast while
     that is at most ``broadcast_bytes``; a larger one is joined by bucket.
@@ -103,8 +104,10 @@ def mark_copies(
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows that stay, with the input's columns."""
-    return mark_copies(docs, id_col, text_col).filter("kept").select("row.*")
+    """One row of each group of equal texts, with the input's columns."""
+    kept = mark_copies(docs, id_col, text_col).filter("kept")
+    repeated = kept.filter("group_size > 1").groupBy("text_sha256").agg(F.max_by("row", F.to_json("row")).alias("row"))
+    return kept.filter("group_size = 1").select("row").unionByName(repeated.select("row")).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,24 +142,29 @@ def mix_sources(
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     """Adds ``taken``: how many of a document's words the mix takes, repeats
-    counted; 0 for documents it leaves out."""
+    counted; 0 for documents it leaves out. ``all_words`` is the size of all rows that
+    share the id, to which ``taken`` refers."""
     none = documents.select("id", "size", "source_size", "target", F.lit(0).cast("long").alias("length"))
     used = pieces.select("id", "length")
     return (
         none.unionByName(used, allowMissingColumns=True)
         .groupBy("id")
-        .agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target")], F.sum("length").alias("taken"))
+        .agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target")], F.sum("size").alias("all_words"), F.sum("length").alias("taken"))
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The mix as whole documents, with the input's columns: a document appears as
-    often as the mix reads it, rounded. Documents without a word stay once."""
-    counts = words_taken(*mix_sources(docs, id_col, **settings)).select(
+    often as the mix reads it, rounded. Documents without a word stay once. Only rows
+    that share both id and text count as one document, so rows without an id are mixed
+    each by itself."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_id", key)
+    counts = words_taken(*mix_sources(keyed, "_id", text_col, **settings)).select(
         F.col("id").alias("_id"),
-        F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"),
+        F.when(F.col("all_words") == 0, 1).otherwise(F.round(F.col("taken") / F.col("all_words"))).cast("int").alias("_times"),
     )
-    rows = docs.select(F.col(id_col).alias("_id"), F.struct("*").alias("_row"))
+    rows = docs.select(key.alias("_id"), F.struct("*").alias("_row"))
     return (
         rows.join(counts.filter("_times > 0"), rows["_id"].eqNullSafe(counts["_id"]))
         .select("_row", F.explode(F.sequence(F.lit(1), "_times")))

@@ -72,6 +72,15 @@ def test_mix_meets_its_targets(docs, texts, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_rows_that_repeat_id_and_text(spark):
+    made = _texts(6, 40)
+    rows = [(i if i % 4 else None, t, "en", "a", "r", i) for i, t in enumerate(made)]
+    docs = spark.createDataFrame(rows + rows[:8] * 3, SCHEMA)
+    assert sorted(r._row for r in copies.without_copies(docs).collect()) == list(range(40))
+    times = Counter(r._row for r in mixing.mixed_documents(docs, share=2.0).collect())
+    assert times == {i: 8 if i < 8 else 2 for i in range(40)}
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(docs, texts, no_docs):
     from tokenizers import Tokenizer
 
