@@ -289,18 +289,13 @@ def near_copy_links(texts: DataFrame, members: DataFrame, sampler, similarity: f
         parts = stored(parts.join(open_groups.select(*group), group, "left_semi"), "separate-members")
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
-    """The class of near copies that each text belongs to.
+def _near_classes(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The class of every row of ``texts (id, name, text)``, whose ``id`` is unique.
 
-    Returns one row per input row: the id, ``class_id`` (the smallest id in the class),
-    ``class_size`` and ``copies``, how many rows have exactly the same shingles. Texts
-    are linked when they are similar by at least ``similarity``, and a class is all
-    that links connect. Letter case and white space do not count. Texts without a word
-    form one class.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spark = docs.sparkSession
-    sampler = spark.sparkContext.broadcast(Sampler(shingle_frequencies(texts), texts.count()))
+    Returns ``name``, ``class_size``, ``copies`` and ``kept``, a struct with the ``name``
+    and ``id`` of the class's row with the smallest name, null last."""
+    named, texts = texts, texts.select("id", "text")
+    sampler = texts.sparkSession.sparkContext.broadcast(Sampler(shingle_frequencies(texts), texts.count()))
 
     @F.pandas_udf("print binary, bands array<long>")
     def sample(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -313,25 +308,48 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 rows.append((mark, own.bands(hashes, weights)))
             yield pd.DataFrame(rows, columns=["print", "bands"])
 
-    sampled = stored(texts.select("id", sample("text").alias("s")).select("id", "s.*"), "text-samples")
-    twins = stored(sampled.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "equal-texts")
+    sampled = stored(named.select("id", "name", sample("text").alias("s")).select("id", "name", "s.*"), "text-samples")
+    least = F.min(F.struct(F.isnull("name").alias("unnamed"), "name", "id"))
+    twins = stored(
+        sampled.groupBy("print").agg(F.min("id").alias("first"), least.alias("kept"), F.count("*").alias("copies")), "equal-texts"
+    )
     firsts = sampled.join(twins.select(F.col("first").alias("id")), "id")
     members = firsts.select("id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     links = near_copy_links(texts, stored(members.join(shared, ["band", "key"]), "band-members"), sampler, similarity)
     labels = component_labels(links)
     classes = twins.join(labels, twins["first"] == labels["node"], "left").select(
-        "print", "copies", F.coalesce("label", "first").alias("class_id")
+        "print", "copies", "kept", F.coalesce("label", "first").alias("class")
+    )
+    sizes = classes.groupBy("class").agg(F.sum("copies").alias("class_size"), F.min("kept").alias("kept"))
+    found = stored(classes.drop("kept").join(sizes, "class"), "text-classes")
+    return sampled.select("name", "print").join(found, "print").select("name", "class_size", "copies", "kept")
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
+    """The class of near copies that each text belongs to.
+
+    Returns one row per input row: the id, ``class_id`` (the smallest id in the class,
+    null if no row of it has one), ``class_size`` and ``copies``, how many rows have
+    exactly the same shingles. Texts are linked when they are similar by at least
+    ``similarity``, and a class is all that links connect. Letter case and white space
+    do not count. Texts without a word form one class.
+    """
+    texts = docs.select(F.col(id_col).alias("name"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
+    return _near_classes(texts, similarity).select(
+        F.col("name").alias(id_col), F.col("kept.name").alias("class_id"), "class_size", "copies"
     )
-    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    named = stored(classes.join(sizes, "class_id"), "text-classes")
-    return sampled.select("id", "print").join(named, "print").select(F.col("id").alias(id_col), "class_id", "class_size", "copies")
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows whose id is the smallest of their class, with the input's columns."""
-    kept = near_copies(docs, id_col, text_col).filter(F.col(id_col) == F.col("class_id"))
-    return docs.join(kept.select(id_col), id_col, "left_semi")
+    """One row of each class, with the input's columns: the one with the smallest id.
+    Rows without an id are compared like all others, and stay if no row of their class
+    has an id and they come first."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")), "numbered-rows")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    classes = _near_classes(rows.select("id", F.col("row")[id_col].alias("name"), text.alias("text")))
+    return rows.join(classes.select("kept.id").distinct(), "id", "left_semi").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,6 +153,15 @@ def test_near_copies(spark, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_rows_without_an_id_take_part_in_near_dedup(spark):
+    made = [t for t in _texts(8, 20, 120) if len(t.split()) > 60][:4]
+    rows = [(None, made[0]), (None, made[1]), (None, made[1] + " more"), (5, made[2] + " more"), (None, made[2]), (7, made[3]), (7, made[3])]
+    docs = spark.createDataFrame([(i, t, "en", "a", "r", n) for n, (i, t) in enumerate(rows)], SCHEMA)
+    kept = [r._row for r in near_copies.without_near_copies(docs).collect()]
+    assert len(kept) == 4 and {0, 3} < set(kept)
+    assert len({1, 2} & set(kept)) == len({5, 6} & set(kept)) == 1
+
+
 @pytest.mark.parametrize("many, block", [(1000, 512), (0, 512), (0, 2)])
 def test_families_joined_only_by_later_members(spark, monkeypatch, many, block):
     import numpy as np
