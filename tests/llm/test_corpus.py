@@ -255,7 +255,7 @@ def test_texts_without_common_words_are_judged_by_the_nearest_language(spark):
     plain = [
         " ".join(rng.choice(others if k % 3 else rules.COMMON_WORDS[names[i % 2]]) for k in range(150)) for i in range(20)
     ]
-    glued = " ".join(w + "&&&" for w in plain[0].split())  # damaged on purpose
+    glued = " ".join(w + "&&&" for w in plain[0].split())  # damaged text, made up for the test
     short = " ".join(glued.split()[:60])
     stray = glued + " het"  # the only text with a Dutch word
     got = {r.doc_id: r for r in rules.judge_texts(_docs(spark, [*plain, glued, short, stray])).collect()}
