@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.common import stored
+from relaykit.llm.common import stored, use_small_batches
 
 #: Words after which a chunk ends. A text is never cut.
 CHUNK_WORDS = 1 << 19
@@ -111,6 +111,7 @@ def backoff_scores(
     without a word. Null texts have none.
 
     Words are separated by white space and compared in lower case, by their hashes."""
+    use_small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS

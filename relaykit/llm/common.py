@@ -5,13 +5,14 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.session import job_folder
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +32,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def use_small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Hands texts to Python in batches of at most ``rows`` from now on. A Python worker
+    keeps the memory of its largest batch, and texts may be long."""
+    if int(spark.conf.get(ARROW_BATCH)) > rows:
+        spark.conf.set(ARROW_BATCH, str(rows))
+
+
 def letting(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where ``body``
     uses it inside a lambda over another array."""

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.common import stored
+from relaykit.llm.common import stored, use_small_batches
 from relaykit.llm.quality import Codes, token_codes
 from relaykit.operators.graph import component_labels
 
@@ -294,6 +294,7 @@ def _near_classes(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Returns ``name``, ``class_size``, ``copies`` and ``kept``, a struct with the ``name``
     and ``id`` of the class's row with the smallest name, null last."""
+    use_small_batches(texts.sparkSession)
     named, texts = texts, texts.select("id", "text")
     sampler = texts.sparkSession.sparkContext.broadcast(Sampler(shingle_frequencies(texts), texts.count()))
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.common import held_out, stored
+from relaykit.llm.common import held_out, stored, use_small_batches
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Number of weights; the model's size whatever the corpus.
@@ -117,6 +117,7 @@ def train(
 def with_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", out: str = "score") -> DataFrame:
     """Adds the probability that a text is good, replacing a column of that name.
     Null and empty texts get the score of a text without words."""
+    use_small_batches(docs.sparkSession)
     weights, bias = model
 
     @F.pandas_udf("double")
