@@ -39,6 +39,13 @@ def _staged(log: DataFrame, *stages: dict[str, Column]) -> DataFrame:
     return log
 
 
+def _settled(staged: DataFrame, log: DataFrame, *names: str) -> DataFrame:
+    """The log's columns and the decoded ones. Spark moves no filter through a generator,
+    so what follows reads the decoded values instead of repeating the expressions behind
+    them in every condition."""
+    return staged.select(*log.columns, F.inline(F.array(F.struct(*names))))
+
+
 def decode_messages(log: DataFrame, payload: str = "payload") -> DataFrame:
     """``ts_ms#sender#receiver#body`` into typed columns.
 
@@ -65,7 +72,7 @@ def decode_messages(log: DataFrame, payload: str = "payload") -> DataFrame:
             "body": _when_ok(ok, F.get(fields, 3)),
         },
     )
-    return decoded.select(*log.columns, "ok", "ts_ms", "sender", "receiver", "body", "error")
+    return _settled(decoded, log, "ok", "ts_ms", "sender", "receiver", "body", "error")
 
 
 def decode_users(log: DataFrame, payload: str = "payload") -> DataFrame:
@@ -90,7 +97,7 @@ def decode_users(log: DataFrame, payload: str = "payload") -> DataFrame:
             "last_name": _when_ok(named, F.get(fields, 1)),
         },
     )
-    return decoded.select(*log.columns, "ok", "is_delete", "first_name", "last_name", "error")
+    return _settled(decoded, log, "ok", "is_delete", "first_name", "last_name", "error")
 
 
 def trade_day(source_file: Column) -> Column:
@@ -126,7 +133,7 @@ def decode_trades(log: DataFrame, payload: str = "payload") -> DataFrame:
         },
     )
     cols = ["ok", "trade_time", "buyer", "seller", "stock", "number", "trade_day", "error"]
-    return decoded.select(*log.columns, *cols)
+    return _settled(decoded, log, *cols)
 
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -186,7 +193,7 @@ def decode_steps(log: DataFrame, payload: str = "payload") -> DataFrame:
         {"error": error},
         {"ok": ok, "process_id": _when_ok(ok, F.col("_pid")), "ord": _when_ok(ok, F.col("_ord"))},
     )
-    return decoded.select(*log.columns, "ok", "process_id", "ord", "error")
+    return _settled(decoded, log, "ok", "process_id", "ord", "error")
 
 
 def message_line(ts_ms: Column, sender: Column, receiver: Column, body: Column) -> Column:
