@@ -122,8 +122,23 @@ def running(
 
 
 def running_count(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    name: str,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """1-based position of each row among its key's rows in ``order``."""
-    counted = running(df, keys, order, bucket, {name: Running("sum", F.lit(1).cast("bigint"))})
-    return counted.withColumn(name, F.col(name).cast("bigint"))
+    """1-based position of each row among its key's rows in ``order``.
+
+    ``before`` holds each key's rows counted earlier, as ``keys`` and ``name``; the count
+    goes on from there. They enter the scan as one row per key ahead of all others, so a
+    busy key needs no join."""
+    rows = df.withColumns({"_rk_n": F.lit(1).cast("bigint"), "_rk_b": bucket, "_rk_new": F.lit(True)})
+    if before is not None:
+        earlier = before.select(
+            *keys, F.col(name).alias("_rk_n"), F.lit(-(2**63)).alias("_rk_b"), F.lit(False).alias("_rk_new")
+        )
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    counted = running(rows, keys, order, F.col("_rk_b"), {name: Running("sum", F.col("_rk_n"))})
+    return counted.where("_rk_new").withColumn(name, F.col(name).cast("bigint")).drop("_rk_n", "_rk_b", "_rk_new")

@@ -78,6 +78,42 @@ def inbox_flat(messages: DataFrame, key: str = "receiver") -> DataFrame:
     )
 
 
+def inbox_changes(messages: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The changelog of all inboxes: one entry per message under its receiver, with its
+    position in the inbox and the added item as JSON. ``before`` holds the length of every
+    inbox so far, as ``count_by_key``."""
+    placed = running_count(
+        messages.withColumn("entry", item_json()),
+        ["receiver"],
+        ARRIVAL,
+        time_bucket(F.col("record_ts"), KEY_SLICE_SECONDS),
+        "position",
+        None if before is None else before.withColumnRenamed("message_count", "position"),
+    )
+    return placed.select("receiver", "position", *ARRIVAL, "entry")
+
+
+def changed_messages(changes: DataFrame) -> DataFrame:
+    """The messages that entries of ``inbox_changes`` added."""
+    item = F.from_json("entry", "senderTime bigint, inboxTime bigint, sender string, message string")
+    return changes.withColumn("_item", item).select(
+        "receiver",
+        "position",
+        *ARRIVAL,
+        F.col("_item.senderTime").alias("ts_ms"),
+        F.col("_item.sender").alias("sender"),
+        F.col("_item.message").alias("body"),
+    )
+
+
+def added_counts(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Two tables of ``count_by_key`` over different messages as one."""
+    if before is None:
+        return after
+    every = before.unionByName(after).groupBy("receiver")
+    return every.agg(F.sum("message_count").cast("bigint").alias("message_count"))
+
+
 def inbox_pages(messages: DataFrame, page_size: int = 100) -> DataFrame:
     """Every receiver's inbox cut into numbered pages of ``page_size`` messages;
     only a receiver's last page may be shorter."""

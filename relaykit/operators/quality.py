@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.operators.decode import decode_messages, decode_steps, decode_trades, decode_users
@@ -19,19 +19,22 @@ from relaykit.sources.logs import RECORD, distinct_records
 QUARANTINE_COLS = ["source", "log_partition", "log_offset", "raw", "stage", "reason"]
 
 
-def _quarantine(rejected: DataFrame, source: str, stage: str, reason: str = "error") -> DataFrame:
-    return distinct_records(
-        rejected.select(
-            F.lit(source).alias("source"),
-            "log_partition",
-            "log_offset",
-            F.col("payload").alias("raw"),
-            F.lit(stage).alias("stage"),
-            F.col(reason).alias("reason"),
-        )
+def quarantined(rejected: DataFrame, source: str, stage: str | Column, reason: str = "error") -> DataFrame:
+    """Rejected records as quarantine rows. ``stage`` is a name, or a column of names."""
+    return rejected.select(
+        F.lit(source).alias("source"),
+        "log_partition",
+        "log_offset",
+        F.col("payload").alias("raw"),
+        (stage if isinstance(stage, Column) else F.lit(stage)).alias("stage"),
+        F.col(reason).alias("reason"),
     )
 
 
+def _quarantine(rejected: DataFrame, source: str, stage: str, reason: str = "error") -> DataFrame:
+    return distinct_records(quarantined(rejected, source, stage, reason))
+
+
 def undecodable_messages(message_log: DataFrame) -> DataFrame:
     return _quarantine(decode_messages(message_log).where(~F.col("ok")), "message_log", "decode")
 
@@ -50,17 +53,21 @@ def unprocessable_trades(trade_log: DataFrame) -> DataFrame:
     return _quarantine(decode_trades(trade_log).where(~F.col("ok")), "trade_log", "process")
 
 
+def rejected_steps(steps: DataFrame) -> DataFrame:
+    """Decoded step records that no buffer may see, as quarantine rows: those that failed
+    to decode, and those without a process id or an order."""
+    reason = F.coalesce(
+        "error", F.when(F.col("process_id").isNull(), F.lit("null processId")).otherwise(F.lit("null order"))
+    )
+    stage = F.when(F.col("ok"), F.lit("process")).otherwise(F.lit("decode"))
+    return quarantined(steps.withColumn("reason", reason), "step_log", stage, "reason")
+
+
 def unprocessable_steps(step_log: DataFrame) -> DataFrame:
     """Steps that decode but cannot be ordered or keyed: a null order or a
     null process id. They are set aside before any buffer sees them."""
-    steps = decode_steps(step_log).where(F.col("ok"))
-    bad = steps.where(F.col("ord").isNull() | F.col("process_id").isNull()).withColumn(
-        "reason",
-        F.when(F.col("process_id").isNull(), F.lit("null processId")).otherwise(
-            F.lit("null order")
-        ),
-    )
-    return _quarantine(bad, "step_log", "process", "reason")
+    bad = decode_steps(step_log).where(F.col("ok") & (F.col("ord").isNull() | F.col("process_id").isNull()))
+    return distinct_records(rejected_steps(bad))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

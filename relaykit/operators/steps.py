@@ -17,6 +17,8 @@ final sort works on groups of at most three rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +79,24 @@ def with_places(grouped: DataFrame) -> DataFrame:
 
 def reorder_steps(steps: DataFrame, idle_seconds: float | None = IDLE_SECONDS) -> DataFrame:
     """Emitted steps: one row each, with rank 0-2 in its group."""
-    out = with_places(grouped_steps(steps, idle_seconds).where("_full"))
+    return emitted_steps(grouped_steps(steps, idle_seconds))
+
+
+def emitted_steps(grouped: DataFrame) -> DataFrame:
+    """The steps of full groups, each with its rank and time of emission."""
+    out = with_places(grouped.where("_full"))
     return out.select("log_partition", "log_offset", "process_id", "ord", "emitted_at", "rank")
 
 
+def open_buffers(grouped: DataFrame, end: datetime, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
+    """The steps of ``grouped_steps`` that later ones may still join: those of groups that
+    are not full and had their last addition within ``idle_seconds`` before ``end``, the
+    latest arrival so far. There are at most two for each process."""
+    last = F.max("record_ts").over(Window.partitionBy(*GROUP))
+    alive = F.unix_micros("_last") >= F.unix_micros(F.lit(end).cast("timestamp")) - int(idle_seconds * 1_000_000)
+    return grouped.where(~F.col("_full")).withColumn("_last", last).where(alive).select(*STEP_COLS)
+
+
 def reorder_report(steps: DataFrame) -> DataFrame:
     """Without expiry: every step, emitted with its rank and time, or still
     buffered (rank and time null)."""

@@ -40,23 +40,28 @@ def decoded_trades(trade_log: DataFrame) -> DataFrame:
     return distinct_records(decode_trades(trade_log).where("ok").select(*TRADE_COLS))
 
 
-def with_sale_no(trades: DataFrame) -> DataFrame:
+def with_sale_no(trades: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Adds ``sale_no``: the line's rank among its seller's decoded lines of
-    the same trading day, in arrival order."""
+    the same trading day, in arrival order. ``before`` holds the sales counted
+    earlier, as ``daily_seller_counts``."""
     return running_count(
         trades,
         ["seller", "trade_day"],
         ARRIVAL,
         time_bucket(F.col("record_ts"), KEY_SLICE_SECONDS),
         "sale_no",
+        None if before is None else before.withColumnRenamed("sales", "sale_no"),
     )
 
 
-def trade_events(trades: DataFrame, free_sales: int = DAILY_FREE_SALES) -> DataFrame:
+def trade_events(
+    trades: DataFrame, free_sales: int = DAILY_FREE_SALES, before: DataFrame | None = None
+) -> DataFrame:
     """Legs and alerts in one pass: per line, position 0 is the buy leg,
     1 the sell leg and 2, if the sale is over the quota, the alert. ``route``
-    names the output each event belongs to."""
-    ranked = with_sale_no(trades)
+    names the output each event belongs to. ``before`` holds the sales counted
+    earlier."""
+    ranked = with_sale_no(trades, before)
     leg_type = F.lit("business-transaction")
     buy = F.struct(
         F.lit("legs").alias("route"),
@@ -131,6 +136,14 @@ def daily_seller_counts(trades: DataFrame) -> DataFrame:
     return trades.groupBy("seller", "trade_day").agg(F.count(F.lit(1)).alias("sales"))
 
 
+def added_sales(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Two tables of ``daily_seller_counts`` over different lines as one."""
+    if before is None:
+        return after
+    every = before.unionByName(after).groupBy("seller", "trade_day")
+    return every.agg(F.sum("sales").cast("bigint").alias("sales"))
+
+
 def quota_alerts(trades: DataFrame, free_sales: int = DAILY_FREE_SALES) -> DataFrame:
     ranked = with_sale_no(trades)
     return ranked.where(F.col("sale_no") > free_sales).select(

@@ -3,14 +3,17 @@ the exported tables, and returns the job's result as a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import decode as dec
 from relaykit.operators import graph, learning, messages as msg, sketches, windows
 from relaykit.operators.greetings import lookup_inboxes
-from relaykit.operators.quality import undecodable_messages
+from relaykit.operators.quality import quarantined
 from relaykit.plans import outputs
+from relaykit.plans.runs import Run
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table, replay_log
 
@@ -42,13 +45,83 @@ def export_messages_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def receiver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages per receiver over all time, written to the job's table;
-    records that do not decode go to its quarantine."""
-    counts = msg.count_by_key(_messages(spark, data_dir))
-    rejected = undecodable_messages(read_table(spark, data_dir, "message_log"))
-    outputs.replace(spark, "receiver_counts", rejected, "quarantine")
-    return outputs.replace(spark, "receiver_counts", counts)
+_MESSAGE = ["log_partition", "log_offset", "record_ts", "ts_ms", "sender", "receiver", "body"]
+
+
+def _new_messages(run: Run, data_dir: str, until: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The records that no earlier run has read: messages, and quarantine rows of those
+    that do not decode. They are decoded once and kept for the steps that follow."""
+    records = dec.decode_messages(run.unread(data_dir, "message_log", until))
+    failed = F.when(~F.col("ok"), F.col("payload")).alias("payload")
+    records = distinct_records(records.select(*_MESSAGE, "ok", failed, "error")).checkpoint()
+    return records.where("ok").select(*_MESSAGE), quarantined(records.where(~F.col("ok")), "message_log", "decode")
+
+
+def receiver_counts(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Decoded messages per receiver over all time; records that do not decode go to
+    quarantine. Called again with the same ``root`` the job adds what has arrived since."""
+    run = Run(spark, "receiver_counts", root)
+    messages, rejected = _new_messages(run, data_dir, until)
+    if run.has_work:
+        run.write("counts", msg.added_counts(run.state("counts"), msg.count_by_key(messages)))
+        run.write("quarantine", rejected)
+        run.commit()
+    return run.state("counts")
+
+
+#: Folders of the inbox changelog, by a hash of the receiver.
+INBOX_BUCKETS = 64
+#: Entries of one receiver that are sorted and written together.
+INBOX_STRETCH = 100_000
+
+
+def _bucket(receiver: Column) -> Column:
+    return F.pmod(F.xxhash64(receiver), F.lit(INBOX_BUCKETS)).cast("int")
+
+
+def inbox_changelog(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Brings the stored inbox changelog up to date and returns it: one entry per message
+    with its receiver, its position in the inbox and the added item as JSON.
+
+    A receiver's entries lie in one folder, sorted by position, so a question about one
+    inbox reads little else. Long inboxes are written by several tasks."""
+    run = Run(spark, "inbox_changelog", root)
+    messages, rejected = _new_messages(run, data_dir, until)
+    if run.has_work:
+        lengths = run.state("lengths")
+        changes = msg.inbox_changes(messages, lengths).withColumn("bucket", _bucket(F.col("receiver")))
+        stretch = F.expr(f"position div {INBOX_STRETCH}")
+        placed = changes.repartition("bucket", stretch).sortWithinPartitions("bucket", "receiver", "position")
+        run.write("changes", placed, ["bucket"])
+        run.write("lengths", msg.added_counts(lengths, msg.count_by_key(messages)))
+        run.write("quarantine", rejected)
+        run.commit()
+    return run.log("changes")
+
+
+def receiver_inbox_at(
+    spark: SparkSession,
+    data_dir: str,
+    receiver: str = "helpdesk",
+    as_of: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc),
+    root: str | None = None,
+) -> DataFrame:
+    """One receiver's inbox as it stood at a time, from the stored changelog alone."""
+    own = F.col("receiver") == receiver
+    changes = inbox_changelog(spark, data_dir, root).where(own & (F.col("bucket") == _bucket(F.lit(receiver))))
+    return msg.changed_messages(changes.where(F.col("record_ts") <= F.lit(as_of))).select(
+        "position",
+        "log_partition",
+        "log_offset",
+        F.col("ts_ms").alias("sender_time"),
+        F.unix_millis("record_ts").alias("inbox_time"),
+        "sender",
+        F.col("body").alias("message"),
+    )
 
 
 def receiver_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +209,11 @@ def late_window_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.late_window_drops(_messages(spark, data_dir))
 
 
-def inbox_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lookup request answered with the inbox as of its time."""
+def inbox_lookups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each lookup request answered with the inbox as of its time, from the stored
+    changelog. A job with a ``root`` first adds the messages that have arrived since."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    return lookup_inboxes(_messages(spark, data_dir), requests)
+    return lookup_inboxes(msg.changed_messages(inbox_changelog(spark, data_dir, root)), requests)
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:

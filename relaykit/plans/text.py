@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.session import use_utc
-from relaykit.sources.logs import distinct_records, read_table
+from relaykit.plans.runs import Run
+from relaykit.sources.logs import distinct_records
 from relaykit.sources.text import keyed, number_across_files, read_lines, split_words
 
 
@@ -20,9 +22,19 @@ def words(lines: DataFrame) -> DataFrame:
     ).select("log_partition", "log_offset", F.col("position").cast("int"), "record_key", "word")
 
 
-def split_line_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return words(distinct_records(read_table(spark, data_dir, "line_log")))
+def split_line_log(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """The words of all lines. Every run appends those of the lines that have arrived since
+    the last one with the same ``root``, and a row that says how many lines it passed on."""
+    run = Run(spark, "split_words", root)
+    passed = Observation("lines")
+    lines = distinct_records(run.unread(data_dir, "line_log", until)).observe(passed, F.count("*").alias("lines"))
+    if run.has_work:
+        run.write("words", words(lines))
+        run.write("flow", spark.createDataFrame([(run.id, passed.get["lines"])], "run string, lines bigint"))
+        run.commit()
+    return run.log("words")
 
 
 def ingest_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import decode as dec
 from relaykit.operators import forecast, graph, trades as tr
 from relaykit.operators.messages import decoded_messages
-from relaykit.operators.quality import unprocessable_trades
-from relaykit.plans import outputs
+from relaykit.operators.quality import quarantined
+from relaykit.plans.runs import Run
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
 
 
+TRADE_EVENT = [
+    "log_partition", "log_offset", "position", "route", "event_key", "type", "side", "stock", "number", "operation",
+]
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return tr.decoded_trades(read_table(spark, data_dir, "trade_log"))
@@ -26,26 +33,51 @@ def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(dec.decode_trades(log).select(*cols))
 
 
-def _set_aside(spark: SparkSession, data_dir: str, job: str) -> None:
-    """Writes the trade lines that give no legs to the job's quarantine table."""
-    outputs.replace(spark, job, unprocessable_trades(read_table(spark, data_dir, "trade_log")), "quarantine")
-
-
-def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy and sell legs of every trade, and sell alerts over the quota. Both
-    routes are written as one table, so they appear together or not at all."""
-    events = tr.trade_events(_trades(spark, data_dir))
-    _set_aside(spark, data_dir, "trade_events")
-    return outputs.replace(spark, "trade_events", events)
-
-
-def trade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both legs of every trade, written in one commit with the JSON record that
-    the leg log stores under the user's key."""
-    legs = tr.trade_legs(_trades(spark, data_dir))
-    _set_aside(spark, data_dir, "trade_legs")
-    record = F.to_json(F.struct("type", "user", "stock", "number"))
-    return outputs.replace(spark, "trade_legs", legs.withColumn("record", record)).drop("record")
+def _new_lines(run: Run, data_dir: str, until: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The lines that no earlier run has read: trades, and quarantine rows of the others.
+    They are decoded once and kept for the steps that follow."""
+    lines = dec.decode_trades(run.unread(data_dir, "trade_log", until))
+    lines = distinct_records(lines.select(*tr.TRADE_COLS, "ok", "payload", "error")).checkpoint()
+    return lines.where("ok").select(*tr.TRADE_COLS), quarantined(lines.where(~F.col("ok")), "trade_log", "process")
+
+
+def trade_events(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Buy and sell legs of every trade, and sell alerts over the quota.
+
+    Legs, alerts and the lines that give none are written side by side, one folder for each
+    ``route``, and committed together with the input read. Called again with the same
+    ``root`` the job goes on with the lines that have arrived since, and with the sales
+    counted so far."""
+    run = Run(spark, "trade_events", root)
+    trades, rejected = _new_lines(run, data_dir, until)
+    if run.has_work:
+        before = run.state("sales")
+        events = tr.trade_events(trades, before=before)
+        routed = events.unionByName(rejected.withColumn("route", F.lit("quarantine")), allowMissingColumns=True)
+        run.write("events", routed, ["route"])
+        run.write("sales", tr.added_sales(before, tr.daily_seller_counts(trades)))
+        run.commit()
+    return run.log("events").where(F.col("route") != "quarantine").select(*TRADE_EVENT)
+
+
+def trade_legs(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Both legs of every trade, with the JSON record that the leg log stores under the
+    user's key.
+
+    Legs, quarantined lines and the input read are committed together: a run that stops
+    before that leaves no leg, and the next one with the same ``root`` repeats it."""
+    run = Run(spark, "trade_legs", root)
+    trades, rejected = _new_lines(run, data_dir, until)
+    if run.has_work:
+        record = F.to_json(F.struct("type", "user", "stock", "number"))
+        run.write("legs", tr.trade_legs(trades).withColumn("record", record))
+        run.write("quarantine", rejected)
+        run.commit()
+    return run.log("legs").drop("record")
 
 
 def daily_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:
