@@ -210,6 +210,14 @@ def user_stock_positions(trades: DataFrame) -> DataFrame:
     )
 
 
+def added_positions(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Two tables of ``user_stock_positions`` over different trades as one."""
+    if before is None:
+        return after
+    sums = [F.sum(name).cast("bigint").alias(name) for name in ("bought", "sold", "net", "legs")]
+    return before.unionByName(after).groupBy("user", "stock").agg(*sums)
+
+
 def stock_daily_volume(trades: DataFrame) -> DataFrame:
     return trades.groupBy("stock", "trade_day").agg(
         F.count(F.lit(1)).alias("trades"),

@@ -48,13 +48,16 @@ def export_messages_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 _MESSAGE = ["log_partition", "log_offset", "record_ts", "ts_ms", "sender", "receiver", "body"]
 
 
-def _new_messages(run: Run, data_dir: str, until: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+def new_messages(
+    run: Run, data_dir: str, until: dt.datetime | None, *extra: str
+) -> tuple[DataFrame, DataFrame]:
     """The records that no earlier run has read: messages, and quarantine rows of those
     that do not decode. They are decoded once and kept for the steps that follow."""
     records = dec.decode_messages(run.unread(data_dir, "message_log", until))
     failed = F.when(~F.col("ok"), F.col("payload")).alias("payload")
-    records = distinct_records(records.select(*_MESSAGE, "ok", failed, "error")).checkpoint()
-    return records.where("ok").select(*_MESSAGE), quarantined(records.where(~F.col("ok")), "message_log", "decode")
+    records = distinct_records(records.select(*_MESSAGE, *extra, "ok", failed, "error")).checkpoint()
+    good = records.where("ok").select(*_MESSAGE, *extra)
+    return good, quarantined(records.where(~F.col("ok")), "message_log", "decode")
 
 
 def receiver_counts(
@@ -63,7 +66,7 @@ def receiver_counts(
     """Decoded messages per receiver over all time; records that do not decode go to
     quarantine. Called again with the same ``root`` the job adds what has arrived since."""
     run = Run(spark, "receiver_counts", root)
-    messages, rejected = _new_messages(run, data_dir, until)
+    messages, rejected = new_messages(run, data_dir, until)
     if run.has_work:
         run.write("counts", msg.added_counts(run.state("counts"), msg.count_by_key(messages)))
         run.write("quarantine", rejected)
@@ -90,7 +93,7 @@ def inbox_changelog(
     A receiver's entries lie in one folder, sorted by position, so a question about one
     inbox reads little else. Long inboxes are written by several tasks."""
     run = Run(spark, "inbox_changelog", root)
-    messages, rejected = _new_messages(run, data_dir, until)
+    messages, rejected = new_messages(run, data_dir, until)
     if run.has_work:
         lengths = run.state("lengths")
         changes = msg.inbox_changes(messages, lengths).withColumn("bucket", _bucket(F.col("receiver")))

@@ -505,6 +505,44 @@ FROM (SELECT log_partition, log_offset, count(*) AS n,
 """
 
 
+WEEKLY_REFRESH_SQL = _with(MESSAGES_CTE, USERS_CTE, TRADES_CTE) + """,
+every AS (
+  SELECT 'message_log' AS source, record_ts, ok FROM msg_decoded
+  UNION ALL SELECT 'user_changelog', record_ts, ok FROM user_decoded
+  UNION ALL SELECT 'trade_log', record_ts, ok FROM trade_decoded
+),
+weeks AS (SELECT DISTINCT date_trunc('week', record_ts)::DATE AS w FROM every),
+held AS (
+  SELECT user_key, record_ts, log_partition, log_offset, is_delete,
+         lead(record_ts) OVER (PARTITION BY user_key ORDER BY record_ts, log_partition, log_offset) AS next_ts
+  FROM user_changes
+),
+sides AS (SELECT record_ts, buyer AS u, stock FROM trades UNION ALL SELECT record_ts, seller, stock FROM trades),
+sizes AS (
+  SELECT w, 'message_log' AS source, count(DISTINCT receiver) AS n
+  FROM weeks JOIN messages ON record_ts < w + INTERVAL 7 DAY GROUP BY w
+  UNION ALL
+  SELECT w, 'user_changelog', count(*) FILTER (NOT is_delete AND (next_ts IS NULL OR next_ts >= w + INTERVAL 7 DAY))
+  FROM weeks JOIN held ON record_ts < w + INTERVAL 7 DAY GROUP BY w
+  UNION ALL
+  SELECT w, 'trade_log', count(DISTINCT (u, stock)) FROM weeks JOIN sides ON record_ts < w + INTERVAL 7 DAY GROUP BY w
+)
+SELECT date_trunc('week', record_ts)::DATE AS week_start, e.source, count(*)::BIGINT AS records,
+       count(*) FILTER (ok)::BIGINT AS accepted, any_value(coalesce(n, 0))::BIGINT AS table_rows
+FROM every e LEFT JOIN sizes s ON s.source = e.source AND s.w = date_trunc('week', record_ts)::DATE
+GROUP BY ALL
+"""
+
+WORD_FLOW_SQL = """
+WITH lines AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM line_log),
+cut AS (
+  SELECT record_ts::DATE AS d, payload, regexp_replace(payload, ' +$', '') AS t FROM lines
+)
+SELECT d AS arrival_day, count(*)::BIGINT AS lines,
+       sum(CASE WHEN t = '' AND payload <> '' THEN 0 ELSE len(string_split(t, ' ')) END)::BIGINT AS words
+FROM cut GROUP BY d
+"""
+
 EXPORT_DUPLICATE_REPORT_SQL = " UNION ALL ".join(
     _duplicate_report(t) for t in ["message_log", "user_changelog", "trade_log", "step_log", "line_log"]
 )

@@ -84,6 +84,10 @@ class Run:
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._path(table, f"run={self.id}"))
         self.tables[table] = rows.schema.json()
 
+    def written(self, table: str) -> DataFrame:
+        """What this run has written to a table, before or after its commit."""
+        return self._read(table, {self.id: self.tables[table]})
+
     def commit(self) -> None:
         """Makes all that this run wrote visible, and its input read, in one step: the
         file with the new line appears whole or not at all."""
@@ -91,18 +95,22 @@ class Run:
         self.spark.createDataFrame(line, _COMMIT).coalesce(1).write.mode("append").json(self._path("commits"))
         self.commits = self._commits()
 
-    def _read(self, table: str, commits: list[T.Row]) -> DataFrame | None:
-        if not commits:
+    def _read(self, table: str, runs: dict[str, str]) -> DataFrame | None:
+        """The rows of some runs, which are given with their schemas."""
+        if not runs:
             return None
-        schema = T.StructType.fromJson(json.loads(commits[-1].tables[table]))
-        paths = [self._path(table, f"run={c.run}") for c in commits]
+        schema = T.StructType.fromJson(json.loads(list(runs.values())[-1]))
+        paths = [self._path(table, f"run={run}") for run in runs]
         reader = self.spark.read.schema(schema).option("basePath", self._path(table))
         return reader.parquet(*paths).select(*schema.names)
 
-    def log(self, table: str) -> DataFrame:
-        """The rows that all committed runs wrote."""
-        return self._read(table, [c for c in self.commits if table in c.tables])
+    def _committed(self, table: str) -> dict[str, str]:
+        return {c.run: c.tables[table] for c in self.commits if table in c.tables}
+
+    def log(self, table: str) -> DataFrame | None:
+        """The rows that all committed runs wrote, or none before the first."""
+        return self._read(table, self._committed(table))
 
     def state(self, table: str) -> DataFrame | None:
         """The latest committed version of a state, or none before the first."""
-        return self._read(table, [c for c in self.commits if table in c.tables][-1:])
+        return self._read(table, dict(list(self._committed(table).items())[-1:]))

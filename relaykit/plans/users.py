@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relaykit.operators import decode as dec
 from relaykit.operators import greetings, users
 from relaykit.operators.messages import decoded_messages
-from relaykit.operators.quality import undecodable_users
+from relaykit.operators.quality import quarantined, undecodable_users
 from relaykit.plans import outputs
+from relaykit.plans.messages import new_messages
+from relaykit.plans.runs import Run
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
 
@@ -48,19 +54,39 @@ def lookalike_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.lookalike_keys(read_table(spark, data_dir, "user_changelog"))
 
 
-def greetings_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages personalised with the receiver's current name, from a user
-    user table; Spark copies it to every task when it measures small."""
-    table = users.latest_user_table(_changes(spark, data_dir))
-    messages = decoded_messages(read_table(spark, data_dir, "message_log"), "record_key")
-    return outputs.append(spark, "greeting_broadcast_job", greetings.greet_current(messages, table))
-
-
-def greetings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages personalised with the name in force when they arrived."""
-    changes = _changes(spark, data_dir)
-    messages = decoded_messages(read_table(spark, data_dir, "message_log"))
-    return greetings.greet_as_of(messages, changes)
+def _greetings(
+    run: Run, data_dir: str, until: dt.datetime | None, greet: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Appends the greetings of the messages that no earlier run has read. Messages and
+    user changes that do not decode go to quarantine."""
+    messages, rejected = new_messages(run, data_dir, until, "record_key")
+    new = distinct_records(dec.decode_users(run.unread(data_dir, "user_changelog", until)).where(~F.col("ok")))
+    if run.has_work:
+        changelog = read_table(run.spark, data_dir, "user_changelog")
+        if until is not None:
+            changelog = changelog.where(F.col("record_ts") < F.lit(until))
+        run.write("greetings", greet(messages, users.applied_changes(changelog)))
+        run.write("quarantine", rejected.unionByName(quarantined(new, "user_changelog", "decode")))
+        run.commit()
+    return run.log("greetings")
+
+
+def greetings_current(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Messages personalised with the receiver's name in the user table as it is when the
+    job runs; Spark copies the table to every task when it measures small. Called again
+    with the same ``root`` the job goes on with the messages that have arrived since."""
+    greet = lambda messages, changes: greetings.greet_current(messages, users.latest_user_table(changes))
+    return _greetings(Run(spark, "greetings_current", root), data_dir, until, greet)
+
+
+def greetings_as_of(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Messages personalised with the name in force when they arrived. Called again with
+    the same ``root`` the job goes on with the messages that have arrived since."""
+    return _greetings(Run(spark, "greetings_as_of", root), data_dir, until, greetings.greet_as_of)
 
 
 def greeting_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.functions.text import iso_seconds
 from relaykit.operators import decode as dec
 from relaykit.operators import messages as msg
 from relaykit.operators.greetings import render
-from relaykit.operators.windows import DAY_MS
+from relaykit.operators.windows import DAY_MS, with_event_time
 from relaykit.plans.text import words
 from relaykit.sources.logs import RECORD
 from relaykit.streaming import state
@@ -170,27 +169,17 @@ def inbox_table(spark: SparkSession, table: CompactedTable) -> DataFrame:
 
 
 def hopping_watermark_stream(spark: SparkSession, messages: str, root: str) -> CompactedTable:
-    """Three-day windows advancing daily on event time, with a zero-delay
+    """Message counts in three-day windows advancing daily on event time, with a zero-delay
     watermark, in update mode. Windows behind the watermark are dropped from
     state; late messages for them are ignored."""
-    decoded = _decoded_messages(spark, messages).where("ok").where(F.col("ts_ms") >= 0)
-    timed = decoded.withColumn("event_ts", F.timestamp_millis("ts_ms")).withWatermark(
-        "event_ts", "0 seconds"
-    )
-    ordered_item = F.struct(*[F.col(c) for c in ["record_ts", "log_partition", "log_offset"]],
-                            msg.inbox_item().alias("item"))
-    windows = timed.groupBy(
-        "receiver", F.window("event_ts", f"{3 * DAY_MS // 1000} seconds", f"{DAY_MS // 1000} seconds")
-    ).agg(F.count(F.lit(1)).alias("message_count"), F.collect_list(ordered_item).alias("_items"))
-    updates = windows.select(
+    events = with_event_time(_decoded_messages(spark, messages).where("ok"))
+    timed = events.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", "0 seconds")
+    window = F.window("event_ts", f"{3 * DAY_MS // 1000} seconds", f"{DAY_MS // 1000} seconds")
+    updates = timed.groupBy("receiver", window).agg(F.count("*").alias("message_count")).select(
         "receiver",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        F.concat_ws(
-            "-", iso_seconds(F.col("window.start")), iso_seconds(F.col("window.end")), F.col("receiver")
-        ).alias("window_key"),
         "message_count",
-        F.transform(F.array_sort("_items"), lambda x: x["item"]).alias("messages"),
     )
     table = CompactedTable(os.path.join(root, "windows"), ["receiver", "window_start"])
     run_available(table.sink(updates, os.path.join(root, "_checkpoints", "windows")))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from compare import duck, rows_of_spark, rows_of_sql
-from relaykit.plans import messages, reference_sql as sql, steps, text, trades
+from relaykit.plans import messages, reference_sql as sql, refresh, steps, text, trades, users
 from relaykit.plans.runs import Run
 
 JOBS = [
@@ -14,6 +14,7 @@ JOBS = [
     (steps.reorder_with_expiry, sql.STEP_REORDER_SQL),
     (messages.receiver_counts, sql.RECEIVER_COUNTS_SQL),
     (text.split_line_log, sql.WORDS_SQL),
+    (users.greetings_as_of, sql.GREETINGS_AS_OF_SQL),
 ]
 NAMES = [job.__name__ for job, _ in JOBS]
 
@@ -75,3 +76,36 @@ def test_inbox_changelog_answers_for_any_receiver_and_time(spark, small_dir, tmp
             assert [list(r) for r in found.orderBy("position").collect()] == expected
     plan = found._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan
+
+
+def test_weekly_refresh_ends_with_the_whole_tables(spark, small_dir, tmp_path, monkeypatch):
+    root, con = str(tmp_path / "tables"), duck(small_dir)
+    commit, left = Run.commit, iter([True, True, False])
+
+    def stops_once(self):
+        if not next(left, True):
+            raise InterruptedError
+        commit(self)
+
+    monkeypatch.setattr(Run, "commit", stops_once)
+    with pytest.raises(InterruptedError):
+        refresh.weekly_refresh(spark, small_dir, root)
+    report = refresh.weekly_refresh(spark, small_dir, root)
+    assert rows_of_spark(report) == rows_of_sql(con, sql.WEEKLY_REFRESH_SQL, report.columns)
+    run = Run(spark, "any", root)
+    for source, columns, statement in [
+        ("message_log", ["receiver", "message_count"], sql.RECEIVER_COUNTS_SQL),
+        ("user_changelog", ["user_key", "first_name", "last_name"], sql.LATEST_USERS_SQL),
+        ("trade_log", ["user", "stock", "bought", "sold", "net", "legs"], sql.USER_STOCK_POSITIONS_SQL),
+    ]:
+        assert rows_of_spark(run.state(source), columns) == rows_of_sql(con, statement, columns)
+
+
+def test_flow_of_words_by_day(spark, small_dir, tmp_path):
+    root = str(tmp_path / "words")
+    flow = text.word_flow(spark, small_dir, root)
+    con = duck(small_dir)
+    assert rows_of_spark(flow) == rows_of_sql(con, sql.WORD_FLOW_SQL, flow.columns)
+    assert text.word_flow(spark, small_dir, root).count() == flow.count()
+    words = text.split_line_log(spark, small_dir, root)
+    assert rows_of_spark(words) == rows_of_sql(con, sql.WORDS_SQL, words.columns)
