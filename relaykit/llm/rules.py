@@ -138,6 +138,7 @@ def judge_texts(
     least_words: int = 100,
     class_distance: float = 0.22,
     word_distance: float = 0.26,
+    strange_distance: float = 0.15,
 ) -> DataFrame:
     """One row per text with its counts and verdict.
 
@@ -147,9 +148,10 @@ def judge_texts(
     more than half of them repeated. ``kept``: not failed, and for texts of at least
     ``least_words`` words both distances are within their limits. References come
     from texts with at least ``COMMON_SHARE`` common words, since stray ones show no
-    language. A text whose language has no reference, or that has no common word, is
-    compared with every language and has the smallest of the distances. Distances are
-    null, and only the plain rules count, if the whole corpus gives no reference.
+    language. A text with fewer of them is in a language without a list, or in none: it is
+    compared with every reference, and only its characters count, within
+    ``strange_distance``. Distances are null, and only the plain rules count, if the whole
+    corpus gives no reference.
     """
     profiles = stored(
         profile(docs, id_col, text_col).withColumn(
@@ -160,9 +162,10 @@ def judge_texts(
     median = lambda name, size, over: F.array(
         *[F.percentile_approx(F.col(name)[i] / F.col(over), 0.5).cast("double") for i in range(size)]
     )
+    familiar = F.col("common_words")[12] <= (1 - COMMON_SHARE) * F.col("n_words")
     references = stored(
         profiles.filter("not base_failed and language is not null")
-        .filter(F.col("common_words")[12] <= (1 - COMMON_SHARE) * F.col("n_words"))
+        .filter(familiar)
         .withColumn("chars", reduce(lambda a, b: a + b, [F.col("classes")[i] for i in range(len(CLASSES) + 1)]))
         .groupBy(F.col("language").alias("of"))
         .agg(median("classes", len(CLASSES) + 1, "chars").alias("q1"), median("common_words", 13, "n_words").alias("q2")),
@@ -170,14 +173,15 @@ def judge_texts(
     )
     every = references.agg(F.collect_list(F.struct("of", "q1", "q2")).alias("references"))
     own = lambda r: r["of"].eqNullSafe(F.col("language"))
-    fitting = F.when(F.exists("references", own), F.filter("references", own)).otherwise(F.col("references"))
+    fitting = F.when(familiar & F.exists("references", own), F.filter("references", own)).otherwise(F.col("references"))
     least = lambda name, q: F.array_min(
         F.transform("fitting", lambda r: js_distance(F.col(name).cast("array<double>"), r[q]))
     )
     judged = profiles.crossJoin(F.broadcast(every)).withColumn("fitting", fitting).select(
         "*", least("classes", "q1").alias("class_distance"), least("common_words", "q2").alias("word_distance")
     )
-    near = (F.col("class_distance") <= class_distance) & (F.col("word_distance") <= word_distance)
+    ordinary = (F.col("class_distance") <= class_distance) & (F.col("word_distance") <= word_distance)
+    near = F.when(familiar, ordinary).otherwise(F.col("class_distance") <= strange_distance)
     return judged.select(
         F.col("id").alias(id_col),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
