@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm.common import stored, use_small_batches
-from relaykit.llm.quality import Codes, token_codes
+from relaykit.llm.quality import Codes, KEPT_CODES, token_codes
 from relaykit.operators.graph import component_labels
 
 WORDS = 5
@@ -44,7 +44,7 @@ RARE, LEAST_WEIGHT = 0.02, 0.8
 def shingles(text: str | None, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's shingles in ascending order, and how often each occurs.
     A text of fewer than five words is one shingle, one without words none."""
-    if len(codes) > 1_000_000:
+    if len(codes) > KEPT_CODES:
         codes.clear()
     words = (text or "").lower().split()
     one = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))

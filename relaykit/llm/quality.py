@@ -25,6 +25,8 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Number of weights; the model's size whatever the corpus.
 BUCKETS = 1 << 18
 SHARDS = 4
+#: Tokens whose codes a Python worker keeps. It keeps that memory as long as it lives.
+KEPT_CODES = 200_000
 
 
 class Codes(dict):
@@ -48,7 +50,7 @@ def features(text: str | None, codes: Codes) -> np.ndarray:
 
     A token equal to the one before it counts as the mark of a repeat, whatever
     the word, so that stuttering texts look alike."""
-    if len(codes) > 1_000_000:
+    if len(codes) > KEPT_CODES:
         codes.clear()
     tokens = TOKEN.findall(text or "")
     one = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
