@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relaykit.llm import copies, mixing, near_copies, packing, quality
 from relaykit.llm.common import stored
@@ -18,7 +19,8 @@ from relaykit.llm.common import stored
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_quality(docs, model, out="_quality").filter("_quality >= 0.3").drop("_quality")
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality.with_quality(rows, model).filter("score >= 0.3").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
