@@ -9,7 +9,8 @@
 * ``CompactedTable`` is a last-value-per-key table fed by an update stream.
   Every micro-batch writes its rows to its own ``batch=<id>`` folder,
   replacing that folder if the batch is retried, so the changelog is
-  idempotent; ``compact`` keeps the last row per key, like a compacted log.
+  idempotent; ``compact`` keeps the last row per key, like a compacted log, and
+  merges only what is new.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from relaykit.plans.runs import Run
 from relaykit.sources.logs import SCHEMAS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,15 +120,26 @@ class CompactedTable:
     def read_changelog(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.changelog)
 
+    def _last(self, updates: DataFrame) -> DataFrame:
+        values = [c for c in updates.columns if c not in self.keys]
+        last = F.max_by(F.struct(*values), F.col("batch"))
+        return updates.groupBy(*self.keys).agg(last.alias("_v")).select(*self.keys, "_v.*")
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """The last update per key, by batch."""
-        log = self.read_changelog(spark)
-        values = [c for c in log.columns if c not in self.keys and c != "batch"]
-        last = F.max_by(F.struct(*values), F.col("batch"))
-        return log.groupBy(*self.keys).agg(last.alias("_v")).select(*self.keys, "_v.*")
+        return self._last(self.read_changelog(spark)).drop("batch")
 
     def compact(self, spark: SparkSession) -> DataFrame:
-        """Rewrites the compacted table from the changelog, replacing the
-        previous compaction, and returns it."""
-        self.latest(spark).write.mode("overwrite").parquet(self.table)
-        return spark.read.parquet(self.table)
+        """Merges the last compaction with the batches written since, and returns the
+        table. Earlier compactions stay readable until the new one is committed; no batch
+        is read a second time, so merged ones may be archived."""
+        run = Run(spark, "compaction", self.table)
+        merged = run.position.get("changelog", {}).get("batch", -1)
+        newer = self.read_changelog(spark).where(F.col("batch") > merged)
+        last = newer.agg(F.max("batch")).first()[0]
+        if last is not None:
+            before = run.state("rows")
+            run.write("rows", self._last(newer if before is None else newer.unionByName(before)))
+            run.position["changelog"] = {"batch": last}
+            run.commit()
+        return run.state("rows").drop("batch")

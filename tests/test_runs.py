@@ -7,6 +7,7 @@ import pytest
 from compare import duck, rows_of_spark, rows_of_sql
 from relaykit.plans import messages, reference_sql as sql, refresh, steps, text, trades, users
 from relaykit.plans.runs import Run
+from relaykit.streaming.sinks import CompactedTable
 
 JOBS = [
     (trades.trade_events, sql.TRADE_EVENTS_SQL),
@@ -109,3 +110,19 @@ def test_flow_of_words_by_day(spark, small_dir, tmp_path):
     assert text.word_flow(spark, small_dir, root).count() == flow.count()
     words = text.split_line_log(spark, small_dir, root)
     assert rows_of_spark(words) == rows_of_sql(con, sql.WORDS_SQL, words.columns)
+
+
+def test_compaction_reads_only_newer_batches(spark, tmp_path):
+    table = CompactedTable(str(tmp_path / "table"), ["k"])
+
+    def write(batch, rows):
+        table.write_batch(spark.createDataFrame(rows, "k string, v int"), batch)
+
+    write(0, [("a", 1), ("b", 1)])
+    write(1, [("b", 2), ("c", None)])
+    assert rows_of_spark(table.compact(spark)) == [("a", 1), ("b", 2), ("c", None)]
+    # A merged batch is not read again, whatever becomes of its files.
+    write(0, [("a", 7), ("d", 7)])
+    write(2, [("c", 3)])
+    assert rows_of_spark(table.compact(spark)) == [("a", 1), ("b", 2), ("c", 3)]
+    assert rows_of_spark(table.compact(spark)) == [("a", 1), ("b", 2), ("c", 3)]
