@@ -168,6 +168,24 @@ def quota_breach_summary(daily: DataFrame, free_sales: int = DAILY_FREE_SALES) -
     )
 
 
+def false_quota_alerts(trade_log: DataFrame, free_sales: int = DAILY_FREE_SALES) -> DataFrame:
+    """Alerts that were raised only because a trade file was loaded more than once.
+
+    ``raised`` counts every sale of a seller's day, ``due`` only those in the last load of
+    their line, which may no longer decode. Lines without a trading day are left out."""
+    cols = [*ARRIVAL, "source_file", "line_no", "ok", "seller", "trade_day"]
+    lines = distinct_records(decode_trades(trade_log).select(*cols))
+    last = F.max_by(F.struct("ok", "seller", "trade_day"), F.struct(*ARRIVAL))
+    current = lines.groupBy("source_file", "line_no").agg(last.alias("_last")).select("_last.*")
+    sales = lines.select("ok", "seller", "trade_day", F.lit(0).alias("_due")).unionByName(
+        current.withColumn("_due", F.lit(1))
+    )
+    alerts = lambda due: F.greatest(F.count_if(F.col("_due") == due) - free_sales, F.lit(0))
+    days = sales.where("ok and trade_day is not null").groupBy("seller", "trade_day")
+    both = days.agg(alerts(0).alias("raised"), alerts(1).alias("due"))
+    return both.withColumn("surplus", F.col("raised") - F.col("due")).where("surplus > 0")
+
+
 def seller_transaction_log(daily: DataFrame) -> DataFrame:
     """Each seller's state: a map from trading day to sales, and its total."""
     return daily.groupBy("seller").agg(

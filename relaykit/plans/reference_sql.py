@@ -505,6 +505,21 @@ FROM (SELECT log_partition, log_offset, count(*) AS n,
 """
 
 
+FALSE_QUOTA_ALERTS_SQL = _with(TRADES_CTE) + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no
+                               ORDER BY record_ts DESC, log_partition DESC, log_offset DESC) AS newest
+  FROM trade_decoded
+),
+days AS (
+  SELECT f[3] AS seller, trade_day, greatest(count(*) - 2, 0) AS raised,
+         greatest(count(*) FILTER (newest = 1) - 2, 0) AS due
+  FROM numbered WHERE ok AND trade_day IS NOT NULL GROUP BY ALL
+)
+SELECT seller, trade_day, raised::BIGINT AS raised, due::BIGINT AS due, (raised - due)::BIGINT AS surplus
+FROM days WHERE raised > due
+"""
+
 WEEKLY_REFRESH_SQL = _with(MESSAGES_CTE, USERS_CTE, TRADES_CTE) + """,
 every AS (
   SELECT 'message_log' AS source, record_ts, ok FROM msg_decoded

@@ -92,6 +92,12 @@ def quota_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.quota_breach_summary(tr.daily_seller_counts(_trades(spark, data_dir)))
 
 
+def false_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sell alerts to withdraw, because only a repeated load of a trade file raised them."""
+    use_utc(spark)
+    return tr.false_quota_alerts(read_table(spark, data_dir, "trade_log"))
+
+
 def seller_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.seller_transaction_log(tr.daily_seller_counts(_trades(spark, data_dir)))
 
