@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ BLOCK, MANY = 512, 1_000
 DRAWS = 1 << 14
 #: Counters in each of the two rows of the frequency sketch.
 WIDTH = 1 << 17
+#: Slices in which the counters travel, and the tasks whose slices are summed first.
+SLICES, TASKS = 16, 256
 #: Shingles in at most this share of the texts weigh 1, commoner ones less.
 RARE, LEAST_WEIGHT = 0.02, 0.8
 
@@ -64,7 +67,10 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many texts the shingles occur, as a count-min sketch over all of them.
 
     The sketch has a fixed size. It overstates a share of texts by about the mean
-    number of shingles in a text divided by ``WIDTH``, however many texts there are."""
+    number of shingles in a text divided by ``WIDTH``, however many texts there are.
+    Every task sends its counters in slices, which are summed in two steps, so that no
+    task adds up more than a fraction of what all the others sent."""
+    wide = 2 * WIDTH // SLICES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, counts = token_codes(), np.zeros((2, WIDTH), np.int64)
@@ -72,12 +78,21 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
             for text in batch["text"]:
                 for row, slots in zip(counts, _slots(shingles(text, codes)[0])):
                     np.add.at(row, slots, 1)
-        yield pd.DataFrame({"counts": [counts.tobytes()]})
-
-    parts = texts.select("text").mapInPandas(count, "counts binary").rdd
-    add = lambda a, b: a + b
-    total = parts.map(lambda row: np.frombuffer(row["counts"], np.int64)).treeAggregate(np.zeros(2 * WIDTH, np.int64), add, add, 3)
-    return total.reshape(2, WIDTH)
+        slices = [row.tobytes() for row in counts.reshape(SLICES, wide)]
+        yield pd.DataFrame({"slice": range(SLICES), "task": TaskContext.get().partitionId(), "counts": slices})
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(wide, np.int64)
+        for counts in group["counts"]:
+            total += np.frombuffer(counts, np.int64)
+        return pd.DataFrame({"slice": group["slice"][:1], "task": 0, "counts": [total.tobytes()]})
+
+    schema = "slice int, task int, counts binary"
+    parts = texts.select("text").mapInPandas(count, schema)
+    for batch in (F.expr(f"task div {TASKS}"), F.lit(0)):
+        parts = parts.groupBy("slice", batch.alias("batch")).applyInPandas(add, schema)
+    total = {row["slice"]: np.frombuffer(row["counts"], np.int64) for row in parts.collect()}
+    return np.concatenate([total.get(i, np.zeros(wide, np.int64)) for i in range(SLICES)]).reshape(2, WIDTH)
 
 
 class Sampler:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.common import running_start, stored
+from relaykit.llm.common import running_start, stored, use_small_batches
 from relaykit.llm.tokens import text_encoder
 
 TIERS = (256, 512, 1024, 2048)
@@ -126,9 +126,10 @@ def pack_documents(
     a tier, but for one in every 256 tasks, which holds the rests. ``step`` numbers
     the training steps: each has sequences of one length with ``step_tokens`` tokens
     together, spread evenly so that no step of a length is over one sequence short.
+    Documents without an id are packed like all others, and their pieces have none.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = PIECES.format(id=kind)
+    use_small_batches(docs.sparkSession)
+    schema = PIECES.format(id="string")  # pandas would round large integers beside a null
     names = _columns(schema)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,14 +153,14 @@ def pack_documents(
         packer.close_rest()
         return packer.take(names)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     packed = stored(texts.mapInPandas(pack, schema), "packed-pieces")
     rests = packed.filter("ids is not null").groupBy(F.expr(f"shiftright(sequence_id, 32) div {RESTS}"))
     pieces = stored(
         packed.filter("ids is null").unionByName(rests.applyInPandas(pack_rests, schema)).drop("ids"), "pieces"
     )
     return pieces.join(_steps(pieces, step_tokens), "sequence_id").select(
-        F.col("id").alias(id_col), *[c for c in names if c not in ("id", "ids")], "step"
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *[c for c in names if c not in ("id", "ids")], "step"
     )
 
 

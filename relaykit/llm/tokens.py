@@ -23,7 +23,7 @@ class TextEncoder(dict):
     The file must describe a tokenizer that lower-cases, splits by a pattern without
     white space and works on bytes. ``most`` bounds the words kept in memory."""
 
-    def __init__(self, tokenizer_file: str, most: int = 500_000):
+    def __init__(self, tokenizer_file: str, most: int = 200_000):
         single_threaded()
         from tokenizers import Tokenizer
 

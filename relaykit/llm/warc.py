@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.common import stored
+from relaykit.llm.common import stored, use_small_batches
 from relaykit.session import job_folder
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -33,15 +33,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record as a gzip member. A revisit keeps the HTTP header, which says
+def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """One WARC record as a gzip member. A page without an id gets a random record id. A revisit keeps the HTTP header, which says
     how long the payload is, and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: {RECORD_ID.format(page_id)}",
+        f"WARC-Record-ID: {f'<{uuid.uuid4().urn}>' if page_id is None else RECORD_ID.format(page_id)}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -81,7 +81,7 @@ def parse(member: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:length]
 
 
-def read_record(member: bytes) -> tuple[int, str, int, str, str, int | None]:
+def read_record(member: bytes) -> tuple[int | None, str, int, str, str, int | None]:
     """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to)`` of a
     record. A response whose payload does not match its digest is an error."""
     headers, block = parse(member)
@@ -90,7 +90,8 @@ def read_record(member: bytes) -> tuple[int, str, int, str, str, int | None]:
     digest = headers["warc-payload-digest"].removeprefix("sha1:")
     if headers["warc-type"] == "response" and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"the payload of {headers['warc-record-id']} does not match its digest")
-    number = lambda name: int(headers[name].strip("<>").rpartition(":")[2]) if name in headers else None
+    before, after = RECORD_ID.split("{}")
+    number = lambda name: int(at[len(before) : -len(after)]) if (at := headers.get(name, "")).startswith(before) else None
     return number("warc-record-id"), headers["warc-target-uri"], size, digest, headers["warc-type"], number("warc-refers-to")
 
 
@@ -116,14 +117,19 @@ def write_archives(
 ) -> DataFrame:
     """Writes a record for every page to new archives in ``folder`` and returns their
     paths. Null payloads are empty. Payloads of at least ``least_bytes`` are stored
-    once, with the smallest page id. An archive is closed at ``file_bytes``.
+    once, with the smallest page id; a page without an id is stored whole. An archive is
+    closed at ``file_bytes``.
 
-    ``folder`` is a path or address that all executors can write to. A file gets its
-    name when it is complete, so a task that runs twice leaves one set of files.
+    ``folder`` is a path or address that all executors can write to. Every attempt of a
+    task writes files of its own. The returned paths name those of the attempts that
+    count; a lost attempt's files may stay in the folder and belong to no archive.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    use_small_batches(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"))
     marked = rows.join(stored(revisits(pages, id_col, payload_col, least_bytes), "revisits"), "id", "left")
+    # pandas would turn integers beside a null into floating-point numbers
+    marked = marked.select(F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -131,7 +137,7 @@ def write_archives(
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         task, out, number, size = TaskContext.get(), None, 0, 0
-        name = lambda: f"pages-{task.partitionId():05d}-{number:05d}.warc.gz"
+        name = lambda: f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{number:05d}.warc.gz"
 
         def close() -> pd.DataFrame:
             out.close()
@@ -143,7 +149,7 @@ def write_archives(
                 if out is None:
                     draft = f"{root}/.{uuid.uuid4().hex}.draft"
                     out, size = files.open_output_stream(draft, compression=None), 0
-                data = record(page, url, (payload or "").encode("utf-8", "replace"), None if pd.isna(first) else int(first), date)
+                data = record(page, url, (payload or "").encode("utf-8", "replace"), first, date)
                 out.write(data)
                 size += len(data)
                 if size >= file_bytes:
@@ -162,6 +168,12 @@ def read_archives(paths: DataFrame) -> DataFrame:
         from pyarrow import fs
 
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            columns = dict(zip(names, zip(*rows) if rows else [()] * len(names)))
+            whole = {name: pd.array(columns[name], dtype="Int64") for name in ("page_id", "refers_to")}
+            return pd.DataFrame(columns | whole)
+
         for batch in batches:
             for path in batch["path"]:
                 files, at = fs.FileSystem.from_uri(path)
@@ -170,9 +182,9 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     for member in members(stream):
                         rows.append(read_record(member))
                         if len(rows) == 10_000:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield frame(rows)
                             rows = []
-                    yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                    yield frame(rows)
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return paths.repartition(max(1, paths.count()), "path").mapInPandas(read, schema)
