@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.functions.ordered import running_count, time_bucket
+from relaykit.functions.text import parse_int, split_fields
 from relaykit.operators.decode import decode_trades
+from relaykit.operators.greetings import versions_in_force
 from relaykit.sources.logs import ARRIVAL, distinct_records
 
 KEY_SLICE_SECONDS = 60
@@ -278,3 +280,46 @@ def daily_active_traders(trades: DataFrame, relative_error: float = 0.01) -> Dat
         F.approx_count_distinct("trader", rsd=relative_error).alias("traders_est"),
         (F.count(F.lit(1)) / 2).cast("bigint").alias("trades"),
     )
+
+
+def repaired_lines(rejected: DataFrame) -> DataFrame:
+    """Trade lines that do not decode, with the fields they have once their formatting is
+    repaired: ``;`` in place of every ``,``, white space around the number, and a decimal
+    part of zeros. ``repaired`` says whether the line then decodes; else the fields are null."""
+    text = F.col("payload")
+    fields = split_fields(F.when(text.contains(","), text).otherwise(F.replace(text, F.lit(";"), F.lit(","))), ",")
+    number = F.regexp_replace(F.get("_fields", F.lit(4)), r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+    lines = rejected.withColumn("_fields", fields).withColumn("_number", parse_int(F.regexp_replace(number, r"\.0+\z", "")))
+    part = lambda i, name: F.when(F.col("_number").isNotNull(), F.get("_fields", F.lit(i))).alias(name)
+    return lines.select(
+        "log_partition", "log_offset", "source_file", "line_no", "trade_day", F.col("_number").isNotNull().alias("repaired"),
+        part(1, "buyer"), part(2, "seller"), part(3, "stock"), F.col("_number").alias("number"), "payload",
+    )
+
+
+def named_trades(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """Trades with the names that buyer and seller had when the trade arrived; null for
+    traders without a live user then."""
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("receiver")) for s in ("buyer", "seller")]))
+    record = ["log_partition", "log_offset"]
+    found = versions_in_force(trades.select(*record, "record_ts", sides.alias("_s")).select(*record, "record_ts", "_s.*"), changes)
+    name = F.concat("_in_force.first_name", F.lit(" "), "_in_force.last_name")
+    names = found.groupBy(*record).agg(
+        *[F.max(F.when(F.col("side") == s, name)).alias(f"{s}_name") for s in ("buyer", "seller")]
+    )
+    return trades.join(names, record).select(
+        *record, "trade_day", "buyer", "buyer_name", "seller", "seller_name", "stock", "number"
+    )
+
+
+def round_trips(trades: DataFrame) -> DataFrame:
+    """Pairs of users who sold the same stock to each other on one trading day."""
+    between = trades.where("trade_day is not null and buyer <> '' and seller <> '' and buyer <> seller")
+    pair = [F.least("buyer", "seller").alias("user_a"), F.greatest("buyer", "seller").alias("user_b")]
+    first = F.col("seller") < F.col("buyer")
+    sums = [
+        total
+        for name, sold in (("a", first), ("b", ~first))
+        for total in (F.count_if(sold).alias(f"{name}_sales"), F.sum(F.when(sold, F.col("number").cast("long"))).alias(f"{name}_shares"))
+    ]
+    return between.groupBy("trade_day", "stock", *pair).agg(*sums).where("a_sales > 0 and b_sales > 0")

@@ -561,3 +561,56 @@ FROM cut GROUP BY d
 EXPORT_DUPLICATE_REPORT_SQL = " UNION ALL ".join(
     _duplicate_report(t) for t in ["message_log", "user_changelog", "trade_log", "step_log", "line_log"]
 )
+
+REPAIRED_TRADES_SQL = _with(TRADES_CTE) + f""",
+lines AS (
+  SELECT *, CASE WHEN contains(payload, ',') THEN payload ELSE replace(payload, ';', ',') END AS line
+  FROM trade_decoded WHERE NOT ok
+),
+cut AS (SELECT * EXCLUDE (f), {_split('line', ',')} AS f FROM lines),
+numbers AS (
+  SELECT *, regexp_replace(trim(f[5], ' ' || chr(9) || chr(10) || chr(13)), '\\.0+$', '') AS n FROM cut
+),
+fixed AS (
+  SELECT *, CASE WHEN len(f) >= 5 AND regexp_full_match(n, {_INT}) THEN TRY_CAST(n AS INTEGER) END AS number FROM numbers
+)
+SELECT log_partition, log_offset, source_file, line_no, trade_day, number IS NOT NULL AS repaired,
+       CASE WHEN number IS NOT NULL THEN f[2] END AS buyer, CASE WHEN number IS NOT NULL THEN f[3] END AS seller,
+       CASE WHEN number IS NOT NULL THEN f[4] END AS stock, number
+FROM fixed
+"""
+
+TRADE_REGISTER_SQL = _with(TRADES_CTE, USERS_CTE) + """,
+named AS (
+  SELECT t.log_partition, t.log_offset, s.side,
+         arg_max(c, (c.record_ts, c.log_partition, c.log_offset)) AS c
+  FROM trades t CROSS JOIN (VALUES ('buyer'), ('seller')) s(side)
+  JOIN user_changes c ON c.user_key = CASE s.side WHEN 'buyer' THEN t.buyer ELSE t.seller END AND c.record_ts <= t.record_ts
+  GROUP BY ALL
+)
+SELECT t.log_partition, t.log_offset, t.trade_day, t.buyer, b.c.first_name || ' ' || b.c.last_name AS buyer_name,
+       t.seller, s.c.first_name || ' ' || s.c.last_name AS seller_name, t.stock, t.number
+FROM trades t
+LEFT JOIN named b ON (b.log_partition, b.log_offset, b.side) = (t.log_partition, t.log_offset, 'buyer')
+LEFT JOIN named s ON (s.log_partition, s.log_offset, s.side) = (t.log_partition, t.log_offset, 'seller')
+"""
+
+ROUND_TRIPS_SQL = _with(TRADES_CTE) + """,
+sales AS (
+  SELECT trade_day, stock, seller, buyer, count(*)::BIGINT AS n, sum(number)::BIGINT AS shares
+  FROM trades WHERE trade_day IS NOT NULL AND seller <> '' AND buyer <> '' GROUP BY ALL
+)
+SELECT a.trade_day, a.stock, a.seller AS user_a, b.seller AS user_b,
+       a.n AS a_sales, a.shares AS a_shares, b.n AS b_sales, b.shares AS b_shares
+FROM sales a JOIN sales b ON a.trade_day = b.trade_day AND a.stock = b.stock AND a.seller = b.buyer AND a.buyer = b.seller
+WHERE a.seller < b.seller
+"""
+
+ARCHIVE_WITHOUT_DELETED_USERS_SQL = _with(MESSAGES_CTE, USERS_CTE) + """,
+erased AS (
+  SELECT user_key FROM user_changes GROUP BY user_key
+  HAVING arg_max(is_delete, (record_ts, log_partition, log_offset))
+)
+SELECT log_partition, log_offset, record_ts, ts_ms, sender, receiver, body FROM messages
+WHERE sender NOT IN (FROM erased) AND receiver NOT IN (FROM erased)
+"""

@@ -11,6 +11,7 @@ from relaykit.operators import decode as dec
 from relaykit.operators import forecast, graph, trades as tr
 from relaykit.operators.messages import decoded_messages
 from relaykit.operators.quality import quarantined
+from relaykit.operators.users import applied_changes
 from relaykit.plans.runs import Run
 from relaykit.session import use_utc
 from relaykit.sources.logs import distinct_records, read_table
@@ -162,3 +163,46 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             for r in ("sent", "received", "bought", "sold")
         ]
     )
+
+
+def repair_trades(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Trade lines that do not decode, and what they say once their formatting is repaired.
+
+    Repaired trades go to a table from which they can be replayed, the others stay in
+    quarantine with their raw text. Called again with the same ``root`` the job goes on with
+    the lines that have arrived since."""
+    run = Run(spark, "repair_trades", root)
+    lines = dec.decode_trades(run.unread(data_dir, "trade_log", until)).where(~F.col("ok"))
+    if run.has_work:
+        lines = tr.repaired_lines(distinct_records(lines)).checkpoint()
+        run.write("repaired", lines.where("repaired"))
+        run.write("quarantine", lines.where("not repaired"))
+        run.commit()
+    return run.log("repaired").unionByName(run.log("quarantine")).drop("payload")
+
+
+def trade_register(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """All trades, with buyer and seller as they were called when the trade arrived.
+
+    Trade lines and user changes that do not decode go to quarantine. Called again with the
+    same ``root`` the job adds the trades that have arrived since."""
+    run = Run(spark, "trade_register", root)
+    trades, rejected = _new_lines(run, data_dir, until)
+    changes = distinct_records(dec.decode_users(run.unread(data_dir, "user_changelog", until)).where(~F.col("ok")))
+    if run.has_work:
+        changelog = read_table(spark, data_dir, "user_changelog")
+        if until is not None:
+            changelog = changelog.where(F.col("record_ts") < F.lit(until))
+        run.write("register", tr.named_trades(trades, applied_changes(changelog)))
+        run.write("quarantine", rejected.unionByName(quarantined(changes, "user_changelog", "decode")))
+        run.commit()
+    return run.log("register")
+
+
+def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who sold the same stock to each other on one day, for spotting sham trades."""
+    return tr.round_trips(_trades(spark, data_dir))

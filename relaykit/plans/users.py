@@ -99,3 +99,43 @@ def export_users_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table as keyed wire records, written to the job's output."""
     lines = dec.export_users_delimited(users.latest_user_table(_changes(spark, data_dir)))
     return outputs.replace(spark, "export_users_delimited", lines)
+
+
+def erase_deleted_users(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """The message archive without anything sent by or to users who have been deleted.
+
+    First the messages that have arrived since the last run are added to the archive. Then
+    the files that hold messages of deleted users are written anew without them; all others
+    stay as they are. ``files`` names the archive's files. ``replaced`` names those that are
+    no longer part of it and still hold erased messages: delete them from the storage."""
+    run = Run(spark, "erase_deleted_users", root)
+    messages, rejected = new_messages(run, data_dir, until)
+    path = F.col("_metadata.file_path").alias("path")
+    if run.has_work:
+        before = run.state("files")
+        run.write("archive", messages)
+        run.write("quarantine", rejected)
+        added = run.written("archive").select(path).distinct()
+        run.write("files", added if before is None else before.unionByName(added))
+        run.commit()
+
+    changelog = read_table(spark, data_dir, "user_changelog")
+    if until is not None:
+        changelog = changelog.where(F.col("record_ts") < F.lit(until))
+    erased = users.latest_values(users.applied_changes(changelog)).where("is_delete").select("user_key").checkpoint()
+    purge, files = Run(spark, "erase_deleted_users", run.root), run.state("files")
+    archive = run.log("archive").select("*", path).join(files, "path", "left_semi")
+    named = archive.select("path", F.explode(F.array("sender", "receiver")).alias("user_key"))
+    touched = named.join(erased, "user_key", "left_semi").select("path").distinct().checkpoint()
+    if not touched.isEmpty():
+        kept = archive.join(touched, "path", "left_semi").drop("path")
+        for side in ("sender", "receiver"):
+            kept = kept.join(erased.withColumnRenamed("user_key", side), side, "left_anti")
+        purge.write("archive", kept.select(*messages.columns))
+        rewritten = purge.written("archive").select(path).distinct()
+        purge.write("files", files.join(touched, "path", "left_anti").unionByName(rewritten))
+        purge.write("replaced", touched)
+        purge.commit()
+    return purge.log("archive").select("*", path).join(purge.state("files"), "path", "left_semi").drop("path")

@@ -12,6 +12,8 @@ from relaykit.streaming.sinks import CompactedTable
 JOBS = [
     (trades.trade_events, sql.TRADE_EVENTS_SQL),
     (trades.trade_legs, sql.TRADE_LEGS_SQL),
+    (trades.repair_trades, sql.REPAIRED_TRADES_SQL),
+    (trades.trade_register, sql.TRADE_REGISTER_SQL),
     (steps.reorder_with_expiry, sql.STEP_REORDER_SQL),
     (messages.receiver_counts, sql.RECEIVER_COUNTS_SQL),
     (text.split_line_log, sql.WORDS_SQL),
@@ -126,3 +128,29 @@ def test_compaction_reads_only_newer_batches(spark, tmp_path):
     write(2, [("c", 3)])
     assert rows_of_spark(table.compact(spark)) == [("a", 1), ("b", 2), ("c", 3)]
     assert rows_of_spark(table.compact(spark)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_erasure_rewrites_only_the_files_of_deleted_users(spark, tmp_path):
+    log = "log_partition int, log_offset long, record_ts timestamp, record_key string, payload string"
+    changes = "log_partition int, log_offset long, record_ts timestamp, user_key string, payload string"
+    at = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in range(1, 6)]
+    data, root = str(tmp_path / "data"), str(tmp_path / "job")
+
+    def save(rows, schema, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{data}/{name}.parquet")
+
+    def run(until):
+        rows = users.erase_deleted_users(spark, data, root, until)
+        return {r.log_offset for r in rows.collect()}, set(rows.inputFiles())
+
+    save([(0, 0, at[0], None, "1#ann#bob#hi"), (0, 1, at[1], None, "2#cy#dee#hi"), (0, 2, at[1], None, "3#cy#ann#hi")], log, "message_log")
+    save([(0, 0, at[0], "ann", "Ann#A"), (0, 1, at[3], "ann", None), (0, 2, at[3], "Cy", None)], changes, "user_changelog")
+    assert run(at[1])[0] == {0}
+    assert run(at[2])[0] == {0, 1, 2}
+    before = {r.path for r in Run(spark, "", root).state("files").collect()}
+    assert run(at[4])[0] == {1}
+    after = {r.path for r in Run(spark, "", root).state("files").collect()}
+    replaced = {r.path for r in Run(spark, "", root).log("replaced").collect()}
+    assert replaced == before - after
+    assert run(at[4])[0] == {1}
+    assert after == {r.path for r in Run(spark, "", root).state("files").collect()}
