@@ -31,53 +31,6 @@ def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return batch.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def _arrival_key(row) -> tuple:
-    return (pd.Timestamp(row["record_ts"]).value, int(row["log_partition"]), int(row["log_offset"]))
-
-
-LATEST_USER_OUTPUT = (
-    "user_key string, first_name string, last_name string, updated_at timestamp, is_delete boolean"
-)
-
-
-class LatestValue(StatefulProcessor):
-    """The current user record per key. A tombstone removes the key's state
-    and emits a delete marker, so a compacted sink drops the key."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState(
-            "current",
-            "ts long, part int, off long, first_name string, last_name string",
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _gather(rows, ARRIVAL)
-        if batch.empty:
-            return
-        last = batch.iloc[-1]
-        arrival = _arrival_key(last)
-        if self.current.exists():
-            ts, part, off, _, _ = self.current.get()
-            if (ts, part, off) >= arrival:
-                return
-        if bool(last["is_delete"]):
-            self.current.clear()
-        else:
-            self.current.update((arrival[0], arrival[1], arrival[2], last["first_name"], last["last_name"]))
-        yield pd.DataFrame(
-            {
-                "user_key": [key[0]],
-                "first_name": [None if last["is_delete"] else last["first_name"]],
-                "last_name": [None if last["is_delete"] else last["last_name"]],
-                "updated_at": [last["record_ts"]],
-                "is_delete": [bool(last["is_delete"])],
-            }
-        )
-
-    def close(self) -> None:
-        pass
-
-
 SALE_OUTPUT = "seller string, trade_day date, log_partition int, log_offset long, sale_no long"
 
 
@@ -161,41 +114,3 @@ class StepBuffer(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-GREETING_OUTPUT = "log_partition int, log_offset long, receiver string, text string"
-PLACEHOLDER = "<user>"
-
-
-class VersionInForce(StatefulProcessor):
-    """The receiver's user version in force, applied to messages as they
-    arrive. Changes and messages of one batch are merged by time, a change
-    first on equal times."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.version = handle.getValueState("version", "first_name string, last_name string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _gather(rows, ["record_ts", "side", "log_partition", "log_offset"])
-        if batch.empty:
-            return
-        current = self.version.get() if self.version.exists() else None
-        out = []
-        for _, row in batch.iterrows():
-            if row["side"] == 0:
-                current = None if row["is_delete"] else (row["first_name"], row["last_name"])
-            elif current is not None:
-                name = f"{current[0]} {current[1]}"
-                out.append((int(row["log_partition"]), int(row["log_offset"]), key[0],
-                            row["body"].replace(PLACEHOLDER, name)))
-        if current is None:
-            self.version.clear()
-        else:
-            self.version.update(current)
-        if out:
-            yield pd.DataFrame(out, columns=["log_partition", "log_offset", "receiver", "text"]).astype(
-                {"log_partition": "int32"}
-            )
-
-    def close(self) -> None:
-        pass
