@@ -3,13 +3,15 @@
 Three plain patterns find secrets in their usual forms. A linear-chain conditional random
 field then adds those in other forms. It tags tokens as the begin of a secret, its inside,
 or outside, by the token's shape, the words around it and a feature of the whole text, and
-the best sequence of tags is decoded with the Viterbi algorithm. Tokens without a digit
-are outside, so only the chains between them need a search. The field learns from what the
-patterns find in a bounded sample of the same texts.
+the best sequence of tags for all tokens of a text is decoded with the Viterbi algorithm.
+Where the scores leave no choice but outside, the text falls into parts that are decoded
+on their own. The field learns from what the patterns find in a bounded sample of the same
+texts.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 import zlib
@@ -35,15 +37,16 @@ TAGGED = "tagged"
 _BREAKS = r"\s!-*,.:-@\[-^`{-~"
 #: A run of letters, digits and the signs + / - _, or a single other mark.
 TOKEN = re.compile(rf"[^{_BREAKS}]+|[^\s]")
-#: A token with a digit. Others are always outside.
-NUMBERED = re.compile(rf"(?<![^{_BREAKS}])[^{_BREAKS}\d]*+\d[^{_BREAKS}]*+")
-LEAST_TOKEN = 4
 OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 16
-#: Characters around a token in which its neighbours are looked for.
-NEAR = 200
-#: Longest chain to learn from, in tokens. Longer ones are cut for learning only.
-LONGEST_CHAIN = 10
+#: Where the tokens stand that describe a token: itself, the three before it, the one after.
+PLACES = (0, -3, -2, -1, 1)
+#: Longest part of a text to learn from, in tokens, and what it holds around a secret.
+STRETCH, AROUND = 16, 4
+#: Parts without a secret to learn from in one text.
+CLEAN_STRETCHES = 4
+#: Tokens whose scores a worker keeps from one text to the next, and their characters.
+MOST_TOKENS, MOST_CHARACTERS = 200_000, 20_000_000
 
 
 def plain_secrets(text: str) -> list[tuple[int, int, str, int]]:
@@ -71,36 +74,26 @@ def _shape(token: str) -> list[str]:
     ]
 
 
-@functools.lru_cache(100_000)
-def _buckets(place: int, token: str) -> tuple[int, ...]:
-    """The features of a token that stands ``place`` tokens from the one described."""
-    return tuple(zlib.crc32(f"{place} {f}".encode("utf-8", "replace")) % BUCKETS for f in _shape(token))
+@functools.lru_cache(20_000)
+def _buckets(token: str) -> tuple[tuple[int, ...], ...]:
+    """The features of a token for each of the places where it may stand."""
+    shape = [f.encode("utf-8", "replace") for f in _shape(token)]
+    return tuple(tuple(zlib.crc32(b"%d " % place + f) % BUCKETS for f in shape) for place in PLACES)
 
 
-def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
-    """The chains of tokens with digits, each with its tokens' spans and features.
-
-    At most one character lies between neighbours in a chain. A token is described by its
-    own shape, the three tokens before it and the one after it, and by how much of the
-    text is code-like marks."""
-    found = [m.span() for m in NUMBERED.finditer(text) if m.end() - m.start() >= LEAST_TOKEN]
-    if not found:
-        return
+def _whole(text: str) -> int:
+    """The feature of a whole text: how much of it is code-like marks."""
     marks = sum(text.count(c) for c in "={}[]();\"'")
-    whole = zlib.crc32(f"marks {min(9, 200 * marks // len(text))}".encode()) % BUCKETS
-    spans, features = [], []
-    for start, end in found:
-        if spans and start - spans[-1][1] > 1:
-            yield spans, features
-            spans, features = [], []
-        before = TOKEN.findall(text, max(0, start - NEAR), start)[-3:]
-        after = TOKEN.findall(text, end, end + NEAR)[:1]
-        own = [whole, *_buckets(0, text[start:end])]
-        for i, token in [*enumerate(before, -len(before)), *enumerate(after, 1)]:
-            own += _buckets(i, token)
-        spans.append((start, end))
-        features.append(own)
-    yield spans, features
+    return zlib.crc32(f"marks {min(9, 200 * marks // max(1, len(text)))}".encode()) % BUCKETS
+
+
+def described(tokens: list[str], whole: int, start: int, end: int) -> list[list[int]]:
+    """The features of the tokens from ``start`` to ``end``: of each one itself, of those
+    around it and of the whole text."""
+    return [
+        [whole, *(f for k, place in enumerate(PLACES) if 0 <= i + place < len(tokens) for f in _buckets(tokens[i + place])[k])]
+        for i in range(start, end)
+    ]
 
 
 @dataclass(frozen=True)
@@ -110,6 +103,44 @@ class Field:
     features: np.ndarray
     steps: np.ndarray
 
+    @functools.cached_property
+    def tokens(self) -> TokenScores:
+        return TokenScores(self.features)
+
+
+class TokenScores(dict):
+    """What each token adds to the scores of the tags, by the place where it stands. As a
+    mapping it holds the tokens' rows in ``values``."""
+
+    def __init__(self, features: np.ndarray):
+        super().__init__()
+        self.features = features
+        self.characters = 0
+        self.values = np.zeros((1024, len(PLACES), 3), np.float32)
+
+    def __missing__(self, token: str) -> int:
+        row = self[token] = len(self)
+        if row == len(self.values):
+            self.values = np.concatenate([self.values, np.zeros_like(self.values)])
+        self.characters += len(token)
+        found = _buckets(token)
+        self.values[row] = self.features[np.array(found)].sum(1)
+        return row
+
+    def of(self, text: str, tokens: list[str]) -> np.ndarray:
+        """The scores of every token of a text for each tag."""
+        if len(self) > MOST_TOKENS or self.characters > MOST_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        rows = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        scores = self.values[rows, 0] + self.features[_whole(text)]
+        for k, place in enumerate(PLACES[1:], 1):
+            if place < 0:
+                scores[-place:] += self.values[rows[:place], k]
+            else:
+                scores[:-place] += self.values[rows[place:], k]
+        return scores
+
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     most = x.max(axis, keepdims=True)
@@ -172,29 +203,47 @@ def best_tags(scores: np.ndarray, steps: np.ndarray) -> list[int]:
 
 def tagged_secrets(text: str, field: Field) -> list[tuple[int, int]]:
     """The spans that the field takes for secrets."""
+    tokens = TOKEN.findall(text)
+    if not tokens:
+        return []
+    scores, steps = field.tokens.of(text, tokens), field.steps
+    # The most that neighbours can add to a tag beyond what they add to outside. A token
+    # that stays behind by more is outside in the best sequence, whatever the others are.
+    around = steps[:, :, None] + steps[None]
+    most = (around - around[:, OUTSIDE, None]).max((0, 2))
+    open_ = np.flatnonzero((scores + most - scores[:, :1])[:, 1:].max(1) >= 0)
+    tags = {}
+    for part in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else []:
+        tags |= {i: tag for i, tag in zip(part.tolist(), best_tags(scores[part], steps)) if tag != OUTSIDE}
     found = []
-    for spans, features in chains(text):
-        tags = best_tags(np.array([field.features[own].sum(0) for own in features]), field.steps)
-        for before, tag, (start, end) in zip([OUTSIDE, *tags], tags, spans):
-            if tag == INSIDE and before != OUTSIDE:
-                found[-1] = (found[-1][0], end)
-            elif tag != OUTSIDE:
-                found.append((start, end))
+    for i, match in enumerate(TOKEN.finditer(text)) if tags else []:
+        if tags.get(i) == INSIDE and i - 1 in tags:
+            found[-1] = (found[-1][0], match.end())
+        elif i in tags:
+            found.append(match.span())
     return found
 
 
 def _lessons(text: str) -> Iterator[tuple[bool, list[list[int]], list[int]]]:
-    """The text's chains, tagged by what the patterns find, and whether there is a secret
-    in them."""
-    values = sorted({(value, end) for _, end, _, value in plain_secrets(text)})
-    for spans, features in chains(text):
-        tags = []
-        for start, end in spans:
-            value = next((v for v, e in values if v < end and start < e), None)
-            tags.append(OUTSIDE if value is None else BEGIN if start <= value else INSIDE)
-        for i in range(0, len(tags), LONGEST_CHAIN):
-            own = tags[i : i + LONGEST_CHAIN]
-            yield any(own), features[i : i + LONGEST_CHAIN], own
+    """Parts of a text: whether there is a secret in them, their tokens' features and tags.
+
+    They are those around what the patterns find, and a few others: with digits, which look
+    most like secrets, and without."""
+    spans = [m.span() for m in TOKEN.finditer(text)]
+    tokens, whole = [text[a:b] for a, b in spans], _whole(text)
+    tags, starts, secret = [OUTSIDE] * len(spans), [a for a, _ in spans], []
+    for value, end in sorted({(value, end) for _, end, _, value in plain_secrets(text)}):
+        first, last = max(0, bisect.bisect_right(starts, value) - 1), bisect.bisect_left(starts, end)
+        if tags[first] == OUTSIDE:
+            tags[first:last] = [BEGIN] + [INSIDE] * (last - first - 1)
+            secret.append((max(0, first - AROUND), min(len(tokens), last + AROUND, first + STRETCH)))
+    for start, end in secret:
+        yield True, described(tokens, whole, start, end), tags[start:end]
+    clean = [i for i in range(0, len(tokens), STRETCH) if not any(tags[i : i + STRETCH])]
+    numbered = [i for i in clean if any(c.isdigit() for t in tokens[i : i + STRETCH] for c in t)]
+    for i in {*numbered[: CLEAN_STRETCHES - 1], *clean[-1:]}:
+        end = min(len(tokens), i + STRETCH)
+        yield False, described(tokens, whole, i, end), tags[i:end]
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_texts: int = 20_000, most_chains: int = 3_000) -> Field | None:
@@ -224,7 +273,7 @@ def secrets_in(text: Column, field: Field | None) -> Column:
     is added where no pattern's match overlaps it, as kind ``tagged``; without a field
     only the patterns count. Null and empty texts have none."""
 
-    def described(text: str) -> list[str]:
+    def spelled(text: str) -> list[str]:
         plain = plain_secrets(text)
         added = tagged_secrets(text, field) if field else []
         more = [(a, b, TAGGED, a) for a, b in added if all(b <= start or end <= a for start, end, *_ in plain)]
@@ -232,7 +281,7 @@ def secrets_in(text: Column, field: Field | None) -> Column:
 
     @F.pandas_udf("array<string>")
     def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([described(text or "") for text in texts], dtype=object)
+        return pd.Series([spelled(text or "") for text in texts], dtype=object)
 
     part = lambda s, i: F.split(s, ":")[i]
     return F.transform(

@@ -48,6 +48,20 @@ def test_best_tags_equal_an_exhaustive_search():
         assert secrets.best_tags(scores, steps) == list(max(itertools.product(range(3), repeat=5), key=total))
 
 
+def test_every_token_of_a_text_has_part_in_the_search():
+    rng = np.random.default_rng(3)
+    for text in ["to be or not", "a.b-c", "x1 = \"word\" y", "one " * 40, ""] * 4:
+        field = secrets.Field(rng.normal(size=(secrets.BUCKETS, 3)), rng.normal(size=(3, 3)))
+        spans = [m.span() for m in secrets.TOKEN.finditer(text)]
+        if not spans:
+            assert secrets.tagged_secrets(text, field) == []
+            continue
+        features = secrets.described([text[a:b] for a, b in spans], secrets._whole(text), 0, len(spans))
+        tags = secrets.best_tags(np.array([field.features[own].sum(0) for own in features]), field.steps)
+        covered = {i for a, b in secrets.tagged_secrets(text, field) for i, (c, d) in enumerate(spans) if a <= c and d <= b}
+        assert covered == {i for i, tag in enumerate(tags) if tag != secrets.OUTSIDE}
+
+
 def test_field_finds_secrets_in_other_forms(spark):
     rng = random.Random(9)
     texts = list(_texts())
