@@ -101,24 +101,27 @@ def pagerank(
     ``nodes`` has ``user``; ``weighted_edges`` has ``(src, dst, w)`` with
     ``src != dst``. Iterates until the L1 change of the rank vector is below
     ``tolerance``."""
-    nodes = nodes.select("user").distinct().checkpoint(eager=True)
+    # Numbers stand for the names while ranks are passed on, and links stay where their
+    # source is, so that a round moves no more than one short row per link.
+    nodes = nodes.select("user").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.select("user", F.lit(None).cast("double").alias("rank"))
     out_w = weighted_edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    sources = nodes.join(out_w, nodes["user"] == out_w["src"]).select("src", F.col("id").alias("from"), "_out")
+    targets = nodes.select(F.col("user").alias("dst"), F.col("id").alias("to"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = (
-        weighted_edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("_out")).alias("share"))
-        .checkpoint(eager=True)
+        weighted_edges.join(sources, "src")
+        .join(targets, "dst")
+        .select("from", "to", (F.col("w") / F.col("_out")).alias("share"))
+        .repartition(parts, "from")
+        .sortWithinPartitions("from")
+        .persist()
     )
-    has_out = out_w.select(F.col("src").alias("user"), F.lit(True).alias("has_out"))
     ranks = (
-        nodes.join(has_out, "user", "left")
-        .select(
-            "user",
-            F.coalesce("has_out", F.lit(False)).alias("has_out"),
-            F.lit(1.0 / n).alias("rank"),
-        )
+        nodes.join(out_w, nodes["user"] == out_w["src"], "left")
+        .select("id", F.col("_out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
     base = (1.0 - damping) / n
@@ -126,13 +129,13 @@ def pagerank(
     previous = None
     for round_no in itertools.count(1):
         flow = (
-            shares.join(ranks.select(F.col("user").alias("src"), "rank"), "src")
-            .groupBy("dst")
+            shares.join(ranks.select(F.col("id").alias("from"), "rank"), "from")
+            .groupBy("to")
             .agg(F.sum(F.col("share") * F.col("rank")).alias("_in"))
         )
         spread = damping * dangling / n
-        updated = ranks.join(flow, ranks["user"] == flow["dst"], "left").select(
-            "user",
+        updated = ranks.join(flow, ranks["id"] == flow["to"], "left").select(
+            "id",
             "has_out",
             (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias(
                 "rank"
@@ -150,4 +153,5 @@ def pagerank(
         ranks = updated.drop("_old")
         if delta is None or delta < tolerance:
             break
-    return ranks.select("user", "rank")
+    shares.unpersist()
+    return nodes.join(ranks, "id").select("user", "rank")
