@@ -10,6 +10,8 @@ scoring is a map over the messages.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
@@ -48,8 +50,8 @@ def message_features(messages: DataFrame) -> DataFrame:
         {
             "tokens": tokens,
             "f_len": F.log1p(length),
-            "f_digits": F.char_length(F.regexp_replace(body, r"[^0-9]", "")) / (length + 1),
-            "f_upper": F.char_length(F.regexp_replace(body, r"[^A-Z]", "")) / (length + 1),
+            "f_digits": (length - F.char_length(F.translate(body, string.digits, ""))) / (length + 1),
+            "f_upper": (length - F.char_length(F.translate(body, string.ascii_uppercase, ""))) / (length + 1),
             "f_money": body.rlike(r"[$€£]|(?i)free|win|offer|prize|click").cast("double"),
             "f_link": body.rlike(r"(?i)https?://|www\.").cast("double"),
         }
@@ -72,9 +74,10 @@ def spam_pipeline() -> Pipeline:
 def train_spam_model(messages: DataFrame, reports: DataFrame) -> PipelineModel:
     """Fits the pipeline on the labeled messages. The training set is the
     reported messages only, and every optimiser pass reads it, so it is
-    checkpointed once instead of being rebuilt from the logs per pass."""
-    labeled = message_features(messages).join(majority_labels(reports), ["log_partition", "log_offset"])
-    return spam_pipeline().fit(labeled.checkpoint(eager=True))
+    checkpointed once instead of being rebuilt from the logs per pass. Features are
+    computed for those messages alone."""
+    labeled = messages.join(majority_labels(reports), ["log_partition", "log_offset"]).checkpoint(eager=True)
+    return spam_pipeline().fit(message_features(labeled).checkpoint(eager=True))
 
 
 def score_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
