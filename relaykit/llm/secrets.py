@@ -190,14 +190,18 @@ def fit_field(described: list[list[list[int]]], tags: list[list[int]], rounds: i
 
 def best_tags(scores: np.ndarray, steps: np.ndarray) -> list[int]:
     """The best sequence of tags (Viterbi) between two outside tokens."""
-    best, back = steps[OUTSIDE] + scores[0], []
-    for own in scores[1:]:
-        reached = best[:, None] + steps
-        back.append(reached.argmax(0))
-        best = reached.max(0) + own
-    tags = [int((best + steps[:, OUTSIDE]).argmax())]
+    # Plain numbers: for three tags they are faster than arrays.
+    into = steps.T.tolist()
+    best, back = [reach[OUTSIDE] + own for reach, own in zip(into, scores[0].tolist())], []
+    for own in scores[1:].tolist():
+        reached = [[b + step for b, step in zip(best, reach)] for reach in into]
+        best = [max(r) for r in reached]
+        back.append([r.index(m) for r, m in zip(reached, best)])
+        best = [m + o for m, o in zip(best, own)]
+    ends = [b + step for b, step in zip(best, into[OUTSIDE])]
+    tags = [ends.index(max(ends))]
     for before in reversed(back):
-        tags.append(int(before[tags[-1]]))
+        tags.append(before[tags[-1]])
     return tags[::-1]
 
 
