@@ -16,6 +16,23 @@ import regex
 from relaykit.llm.common import single_threaded
 
 
+#: The characters in which a byte-level model writes bytes that do not print as themselves.
+_UNPRINTED = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class _RunIds(dict):
+    """The ids of runs, which are what a tokenizer's pattern splits words into."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.tokenize = model.tokenize
+
+    def __missing__(self, run: str) -> bytes:
+        written = run if run.isascii() else run.encode().decode("latin-1").translate(_UNPRINTED)
+        ids = self[run] = array("I", [t.id for t in self.tokenize(written)]).tobytes()
+        return ids
+
+
 class TextEncoder(dict):
     """Encodes texts with the tokenizer in ``tokenizer_file``. As a mapping it
     holds the ids of words, as little-endian unsigned 32-bit integers.
@@ -31,28 +48,24 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        special = "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)"
+        # Latin letters but one have the same small letter everywhere, so the model can take
+        # the runs of such words directly; everything else goes the whole way.
+        self.latin = regex.compile(rf"(?!.*(?:{special}))[!-~\xa1-\u012f\u0131-\u024f]{{1,99}}").fullmatch
         self.most = most
-        self.runs: dict[str, bytes] = {}
+        self.runs = _RunIds(self.tokenizer.model)
 
     def __missing__(self, word: str) -> bytes:
-        # Byte-level pieces of printable ASCII are the characters themselves, so
-        # the model can take them directly; everything else goes the whole way.
-        if len(word) < 100 and word.isascii() and word.isprintable() and not any(s in word for s in self.special):
-            ids = b"".join(map(self._run, self.pattern.findall(word.lower())))
+        if self.latin(word):
+            small = word.lower()
+            ids = self.runs[small] if small.isalpha() else b"".join(map(self.runs.__getitem__, self.split(small)))
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids
 
-    def _run(self, run: str) -> bytes:
-        ids = self.runs.get(run)
-        if ids is None:
-            ids = self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
-        return ids
-
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as empty."""
         for kept in (self, self.runs):
