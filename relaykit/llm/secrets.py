@@ -74,11 +74,15 @@ def _shape(token: str) -> list[str]:
     ]
 
 
+#: Checksums of the places, which those of the features there go on from.
+_PLACED = [zlib.crc32(b"%d " % place) for place in PLACES]
+
+
 @functools.lru_cache(20_000)
 def _buckets(token: str) -> tuple[tuple[int, ...], ...]:
     """The features of a token for each of the places where it may stand."""
     shape = [f.encode("utf-8", "replace") for f in _shape(token)]
-    return tuple(tuple(zlib.crc32(b"%d " % place + f) % BUCKETS for f in shape) for place in PLACES)
+    return tuple(tuple(zlib.crc32(f, placed) % BUCKETS for f in shape) for placed in _PLACED)
 
 
 def _whole(text: str) -> int:
@@ -118,20 +122,26 @@ class TokenScores(dict):
         self.characters = 0
         self.values = np.zeros((1024, len(PLACES), 3), np.float32)
 
-    def __missing__(self, token: str) -> int:
-        row = self[token] = len(self)
-        if row == len(self.values):
+    def _add(self, tokens: list[str]) -> None:
+        """Gives new tokens their rows, all at once."""
+        shapes = [[f.encode("utf-8", "replace") for f in _shape(token)] for token in tokens]
+        found = np.array([zlib.crc32(f, placed) for shape in shapes for f in shape for placed in _PLACED]) % BUCKETS
+        starts = np.cumsum([0, *map(len, shapes[:-1])])
+        first = len(self)
+        while first + len(tokens) > len(self.values):
             self.values = np.concatenate([self.values, np.zeros_like(self.values)])
-        self.characters += len(token)
-        found = _buckets(token)
-        self.values[row] = self.features[np.array(found)].sum(1)
-        return row
+        added = self.features[found.reshape(-1, len(PLACES))]
+        self.values[first : first + len(tokens)] = np.add.reduceat(added, starts)
+        self.update(zip(tokens, range(first, first + len(tokens))))
+        self.characters += sum(map(len, tokens))
 
     def of(self, text: str, tokens: list[str]) -> np.ndarray:
         """The scores of every token of a text for each tag."""
         if len(self) > MOST_TOKENS or self.characters > MOST_CHARACTERS:
             self.clear()
             self.characters = 0
+        if new := [token for token in set(tokens) if token not in self]:
+            self._add(new)
         rows = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
         scores = self.values[rows, 0] + self.features[_whole(text)]
         for k, place in enumerate(PLACES[1:], 1):

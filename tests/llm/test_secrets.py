@@ -90,3 +90,13 @@ def test_spans_of_a_table(spark):
     assert secrets.with_secrets(docs.limit(0)).count() == 0
     nothing = secrets.with_secrets(docs.filter("doc_id >= 60 and doc_id < 63"))
     assert all(row.secrets == [] for row in nothing.collect())
+
+
+def test_new_tokens_of_a_text_are_scored_together(monkeypatch):
+    features = np.random.default_rng(5).normal(size=(secrets.BUCKETS, 3)).astype(np.float32)
+    tokens = [f"{word}{i}" for i in range(700) for word in ("Word", "0x", "é", "key=")] + ["a", "b", "a"]
+    expected = [sum(features[f] for f in found) for found in secrets.described(tokens, secrets._whole("a"), 0, len(tokens))]
+    monkeypatch.setattr(secrets, "_buckets", None)  # one call per new token would be slow
+    scores = secrets.TokenScores(features)
+    for _ in range(2):
+        np.testing.assert_allclose(scores.of("a", tokens), expected, atol=1e-4)
