@@ -42,3 +42,24 @@ def test_deleted_users_leave_no_state(spark, tmp_path, arrive):
     for part in (rows[:2], rows[1:]):
         users = jobs.latest_users_stream(spark, arrive("users", part, USER_SCHEMA), str(tmp_path / "job"))
     assert [(r.user_key, r.last_name) for r in users.collect()] == [("cy", "B")]
+
+
+def _greeted(rows):
+    return sorted((r.log_offset, r.text) for r in rows.collect())
+
+
+def test_greetings_need_no_keyed_state(spark, tmp_path, arrive):
+    """Copies arrive again in a later part, where their ids are known from what is stored."""
+    rows, changes = log_rows(MESSAGES), _changes(("bo", "Bo#A"), ("cy", "Cy#A"))
+    for part in (rows[:7], rows[4:]):
+        sent, changed = arrive("messages", part), arrive("users", changes, USER_SCHEMA)
+        users = jobs.latest_users_stream(spark, changed, str(tmp_path / "users-job"))
+        current = jobs.greetings_reload_stream(spark, sent, str(tmp_path / "users-job"), str(tmp_path / "current"))
+        versioned = jobs.greetings_versioned_stream(spark, sent, changed, str(tmp_path / "versioned"))
+    name = {"bo": "Bo A", "cy": "Cy A"}
+    expected = [(i, f"text {i} {name['bo' if i % 3 else 'cy']}") for i in range(12)]
+    assert _greeted(current) == expected
+    # The first message came before its receiver had a name.
+    assert _greeted(versioned) == expected[1:]
+    assert users.count() == 2
+    assert not list(tmp_path.glob("*/_checkpoints/*/state"))
