@@ -63,3 +63,14 @@ def test_greetings_need_no_keyed_state(spark, tmp_path, arrive):
     assert _greeted(versioned) == expected[1:]
     assert users.count() == 2
     assert not list(tmp_path.glob("*/_checkpoints/*/state"))
+
+
+def test_archive_keeps_records_once_even_without_an_offset(spark, tmp_path, arrive):
+    rows = log_rows(MESSAGES)
+    nameless = (0, None, *rows[3][2:])
+    for part in ([*rows[:6], nameless], [nameless, *rows[3:]], rows[:2]):
+        jobs.archive_messages_stream(spark, arrive("messages", part), str(tmp_path / "job"))
+    archive = jobs.read_archive(spark, str(tmp_path / "job"))
+    found = sorted((r.log_offset is None, r.log_offset or 0) for r in archive.collect())
+    assert found == [*[(False, i) for i in range(12)], (True, 0)]
+    assert not list(tmp_path.glob("job/_checkpoints/*/state"))
