@@ -74,3 +74,14 @@ def test_archive_keeps_records_once_even_without_an_offset(spark, tmp_path, arri
     found = sorted((r.log_offset is None, r.log_offset or 0) for r in archive.collect())
     assert found == [*[(False, i) for i in range(12)], (True, 0)]
     assert not list(tmp_path.glob("job/_checkpoints/*/state"))
+
+
+def test_keyed_state_has_more_parts_than_cores_where_the_session_asks_for_them(spark, tmp_path, arrive):
+    before, parts = spark.conf.get("spark.sql.shuffle.partitions"), min(64, spark.sparkContext.defaultParallelism + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        table = jobs.hopping_watermark_stream(spark, arrive("messages", log_rows(MESSAGES)), str(tmp_path / "job"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert table.latest(spark).count() == 6
+    assert len([p for p in tmp_path.glob("job/_checkpoints/windows/state/0/*") if p.name.isdigit()]) >= parts
