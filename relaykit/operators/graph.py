@@ -14,6 +14,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaykit.session import dropping_shuffles, stored
+
 CHECKPOINT_EVERY = 4
 
 
@@ -52,26 +54,26 @@ def component_labels(links: DataFrame) -> DataFrame:
     neighbours to the least node it knows, then its smaller ones. Both keep the
     components and pull them together into stars, in a number of rounds that grows
     with the logarithm of the longest chain. It ends when a round changes nothing.
-    Minima are combined before they are shuffled, and each round's links are
-    written to the checkpoint folder."""
+    Minima are combined before they are shuffled. Each round's links are stored as
+    tables, so that a few links take few tasks however many partitions the session
+    has, and no round leaves shuffle files behind."""
     turned = lambda df: df.select(F.col("b").alias("a"), F.col("a").alias("b"))
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    down = down.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
+    down = stored(down.where(F.col("a") != F.col("b")).distinct(), "component-links")
     state = None
     while True:
         both = down.unionByName(turned(down))
-        large = (
-            both.join(_nearest_root(both), "a").where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.col("root").alias("b"))
-            .distinct()
-            .checkpoint(eager=True)
+        large = both.join(_nearest_root(both), "a").where(F.col("b") > F.col("a")).select(
+            F.col("b").alias("a"), F.col("root").alias("b")
         )
+        large = stored(large.distinct(), "component-links")
         roots = _nearest_root(large)
         handed = large.join(roots, "a").where(F.col("b") != F.col("root")).select(
             F.col("b").alias("a"), F.col("root").alias("b")
         )
-        down = handed.unionByName(roots.withColumnRenamed("root", "b")).distinct().checkpoint(eager=True)
-        found = down.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        down = stored(handed.unionByName(roots.withColumnRenamed("root", "b")).distinct(), "component-links")
+        with dropping_shuffles(down.sparkSession):
+            found = down.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if found == state:
             return down.select(F.col("a").alias("node"), F.col("b").alias("label"))
         state = found

@@ -4,6 +4,7 @@ round trips and held-out quality."""
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -162,6 +163,17 @@ def test_components_of_a_long_chain(spark):
     assert {r.label for r in labels} == {"n000", "x1"}
 
 
+def test_component_search_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(f) for f in disk.localDirsString()]
+    shuffles = lambda: {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    before = shuffles()
+    labels = graph.component_labels(links)
+    assert not shuffles() - before
+    assert labels.count() == 20
+
+
 def test_results_of_earlier_runs_stay(spark):
     from relaykit.plans import outputs
 
