@@ -6,6 +6,7 @@ import pytest
 from builders import LOG_SCHEMA, log_rows
 
 from relaykit.streaming import jobs
+from relaykit.streaming.sinks import commit_batches, log_stream
 
 USER_SCHEMA = LOG_SCHEMA.replace("record_key", "user_key")
 MESSAGES = [f"{i}#ann#{'bo' if i % 3 else 'cy'}#text {i} <user>" for i in range(12)] + ["broken"]
@@ -76,6 +77,21 @@ def test_archive_keeps_records_once_even_without_an_offset(spark, tmp_path, arri
     assert not list(tmp_path.glob("job/_checkpoints/*/state"))
 
 
+def test_only_new_records_are_decoded(spark, tmp_path, arrive):
+    rows, decoded = log_rows(MESSAGES), []
+    nameless = (0, None, *rows[3][2:])
+
+    def decode(records):
+        decoded.append(sorted((r.log_offset is None, r.log_offset or 0) for r in records.collect()))
+        return records
+
+    for part in ([*rows[:6], rows[2], nameless], [nameless, *rows[3:]]):
+        log = log_stream(spark, arrive("messages", part), "message_log")
+        run = commit_batches(log, str(tmp_path / "job"), "kept", lambda run, batch: None, decode=decode)
+    assert decoded == [[*[(False, i) for i in range(6)], (True, 0)], [(False, i) for i in range(6, len(rows))]]
+    assert sorted(r.payload for r in run.log("records").collect()) == sorted([*MESSAGES, MESSAGES[3]])
+
+
 def test_keyed_state_has_more_parts_than_cores_where_the_session_asks_for_them(spark, tmp_path, arrive):
     before, parts = spark.conf.get("spark.sql.shuffle.partitions"), min(64, spark.sparkContext.defaultParallelism + 1)
     spark.conf.set("spark.sql.shuffle.partitions", parts)
